@@ -91,3 +91,33 @@ def forward_fill(df: DataFrame, keys: list[str], pos: str, columns: list[str],
     return out.select(*[
         F.coalesce(F.col(f"_fs_run_{c}"), F.col(f"_fs_prev_{c}")).cast(dict(df.dtypes)[c]).alias(c)
         if c in columns else F.col(c) for c in df.columns])
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], values: list[str],
+                prefix: str = "before_") -> DataFrame:
+    """Add ``before_<v>``: the sum of ``v`` over all earlier rows of the same
+    ``keys`` group in ``order`` (0 for the first row).
+
+    Like :func:`dense_position`, the rows are range-partitioned on
+    ``(keys, order)``; each sort partition sums its own rows and a small
+    per-(group, partition) table carries the totals of earlier partitions.
+    """
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + order_cols
+    ranked = df.sort(*sort_cols).withColumn(_MID, F.monotonically_increasing_id())
+    ranked = ranked.withColumn(_BLK, F.shiftrightunsigned(F.col(_MID), 33))
+    renamed = [f"_fs_key{i}" for i in range(len(keys))]
+    blocks = (ranked.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], F.col(_BLK).alias("_fs_b"))
+              .agg(*[F.sum(v).alias(f"_fs_tot_{v}") for v in values]))
+    earlier = Window.partitionBy(*renamed).orderBy("_fs_b").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*renamed, "_fs_b", *[
+        F.coalesce(F.sum(f"_fs_tot_{v}").over(earlier), F.lit(0)).alias(f"_fs_off_{v}") for v in values])
+    inside = Window.partitionBy(*keys, _BLK).orderBy(_MID).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranked.select(*df.columns, _BLK, *[
+        F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"_fs_loc_{v}") for v in values])
+    cond = F.col(_BLK) == F.col("_fs_b")
+    for k, r in zip(keys, renamed):
+        cond = cond & F.col(k).eqNullSafe(F.col(r))
+    joined = local.join(blocks, cond, "inner")
+    return joined.select(*[F.col(c) for c in df.columns], *[
+        (F.col(f"_fs_off_{v}") + F.col(f"_fs_loc_{v}")).alias(f"{prefix}{v}") for v in values])
