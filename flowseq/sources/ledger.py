@@ -77,3 +77,10 @@ def append_ledger(spark: SparkSession, path: str, stage: str, inputs: list[str],
     at = at or dt.datetime.now(dt.timezone.utc)
     rows = [(stage, p, at) for p in inputs]
     spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def append_ledger_rows(paths: DataFrame, ledger_path: str, stage: str) -> None:
+    """Append every path of ``paths`` for ``stage``, stamped now.  Call only
+    after their output commits."""
+    (paths.select(F.lit(stage).alias("stage"), F.col("path"), F.current_timestamp().alias("processed_at"))
+     .coalesce(1).write.mode("append").parquet(ledger_path))
