@@ -28,6 +28,7 @@ DEFAULT_CONF = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
     # Python workers run NumPy kernels side by side; one BLAS thread each
     # keeps them from oversubscribing the cores.
     "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
