@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from flowseq.operators.windows import WINDOW_LENGTH, with_neighbours
 
-SCORE_BUCKET_ROWS = 4096
+SCORE_BUCKET_ROWS = 1024
 SCORE_BATCH = 256
 
 class MissingWeightsError(ValueError):
@@ -165,6 +165,11 @@ def map_windows(spark: SparkSession, rows: DataFrame, kernel, params, out: str,
     bc = spark.sparkContext.broadcast(params)
     staged = with_neighbours(rows.select("source", "pos", "features", F.col("label").cast("int")),
                              length - 1, bucket_rows)
+    # Scoring is compute-heavy per row, so spread the buckets over a fixed
+    # number of partitions rather than letting small inputs collapse into a
+    # few coalesced tasks.
+    parts = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    staged = staged.repartition(parts, "source", "bucket")
     return staged.groupBy("source", "bucket").applyInPandas(
         _window_mapper(kernel, bc, out, length, batch), window_schema(out))
 
