@@ -136,3 +136,19 @@ def identify_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
         return identify
 
     return map_columns(documents.select(*[f"`{f.name}`" for f in kept]), schema, make)
+
+
+def keep_identified(documents: DataFrame, profiles: Profiles) -> DataFrame:
+    """The documents whose text is in some language, with all their columns unchanged."""
+    shipped = documents.sparkSession.sparkContext.broadcast(profiles)
+
+    def make():
+        known = shipped.value
+
+        def keep(columns: dict) -> dict:
+            found = [known.identify(text)[0] != UNDETERMINED for text in columns["text"]]
+            return {name: [v for v, k in zip(values, found) if k] for name, values in columns.items()}
+
+        return keep
+
+    return map_columns(documents, documents.schema, make)

@@ -167,3 +167,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     joined = membership.join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
     component = F.coalesce("component", "class_id", "doc_id")
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+
+
+def remove_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group of near-duplicates, with all columns of ``documents``."""
+    others = near_duplicates(documents).filter(~F.col("kept")).select("doc_id").distinct()
+    return documents.join(others, "doc_id", "left_anti").select(documents.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowseq.llm import byte_bpe, html_text, language_id, near_dedup, spot_fingerprints, token_counts, toxicity
+from flowseq.llm import byte_bpe, decontaminate, html_text, language_id, line_dedup, near_dedup, spot_fingerprints, token_counts, toxicity
 from flowseq.session import new_work_dir
 from flowseq.sources.tables import read_table
 
@@ -67,3 +67,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents and the one to keep of each."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which items of the benchmark."""
+    return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document repeat earlier ones, and which stay."""
+    return line_dedup.count_repeated_lines(read_table(spark, folder, "documents"))
