@@ -53,9 +53,13 @@ def _prefix_length(n: Column) -> Column:
 
 
 def _can_match(n: str, at: str, other_n: str, other_at: str) -> Column:
-    """Whether sets of these lengths that share a token at these positions can be similar enough."""
+    """Whether sets of these lengths whose first common token is at these positions can be similar enough.
+
+    Nothing before the first common token is shared.  A matching pair also meets on
+    that token, so a pair dropped at a later one is not lost.
+    """
     a, i, b, j = (F.col(c) for c in (n, at, other_n, other_at))
-    most = F.least(i, j) + 1 + F.least(a - i - 1, b - j - 1)
+    most = F.least(a - i, b - j)
     return (F.least(a, b) >= F.lit(SIMILARITY) * F.greatest(a, b) - 1e-9) & (most * (1 + SIMILARITY) >= F.lit(SIMILARITY) * (a + b) - 1e-9)
 
 
