@@ -5,14 +5,14 @@ resampling all use a row's position within its source.  A plain
 ``row_number().over(Window.partitionBy("source").orderBy(...))`` sends a whole
 source to one task, and one source may hold a large share of all rows.
 
-:func:`dense_position` instead range-partitions the rows on
-``(keys, order)`` (the same exchange a global sort uses, balanced by sampling),
-numbers them with ``monotonically_increasing_id`` inside each sorted partition,
-and turns those ids into dense per-group positions with a small table of
-``(group, partition) -> offset``.  That table has at most one row per group
-and sort partition, so it is tiny next to the data; adaptive execution
-broadcasts it when its measured size is under the broadcast threshold and
-falls back to a balanced shuffle join otherwise.
+:func:`dense_position` instead range-partitions the rows on ``(keys, order)`` (the
+same exchange a global sort uses, balanced by sampling) and numbers them inside
+each sorted partition.  A small table of ``(group, partition) -> offset`` turns
+those numbers into dense positions per group.
+
+The numbered rows are written to the session's shared working folder before both
+the offsets and the result read them.  Sorting twice could cut the partitions at
+other places, and then offsets and rows would not fit together.
 """
 
 from __future__ import annotations
@@ -21,11 +21,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowseq.functions.time import epoch_seconds
+from flowseq.session import new_work_dir
 
 _MID = "_fs_mid"
 _BLK = "_fs_blk"
 
 
+def _sorted_blocks(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
+    """``df`` in ``(keys, order)`` order, with each row's number and sorted block, as a written table."""
+    spark = df.sparkSession
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranked = df.sort(*[F.col(k).asc_nulls_first() for k in keys], *order_cols).withColumn(_MID, F.monotonically_increasing_id())
+    path = f"{new_work_dir(spark, 'sorted')}/rows"
+    ranked.withColumn(_BLK, F.shiftrightunsigned(F.col(_MID), 33)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dense_position(df: DataFrame, keys: list[str], order: list[Column | str], out: str = "pos") -> DataFrame:
     """Add ``out``: the 0-based position of each row within its ``keys``
     group, ordered by ``order``.
@@ -33,10 +44,7 @@ def dense_position(df: DataFrame, keys: list[str], order: list[Column | str], ou
     Rows that tie on every order column get distinct, consecutive positions in
     an unspecified order; pass a tie-breaking column when that matters.
     """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + order_cols
-    ranked = df.sort(*sort_cols).withColumn(_MID, F.monotonically_increasing_id())
-    ranked = ranked.withColumn(_BLK, F.shiftrightunsigned(F.col(_MID), 33))
+    ranked = _sorted_blocks(df, keys, order)
     renamed = [f"_fs_key{i}" for i in range(len(keys))]
     blocks = (ranked.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], F.col(_BLK).alias("_fs_b"))
               .agg(F.min(_MID).alias("_fs_first"), F.count(F.lit(1)).alias("_fs_n")))
@@ -102,10 +110,7 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], value
     ``(keys, order)``; each sort partition sums its own rows and a small
     per-(group, partition) table carries the totals of earlier partitions.
     """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + order_cols
-    ranked = df.sort(*sort_cols).withColumn(_MID, F.monotonically_increasing_id())
-    ranked = ranked.withColumn(_BLK, F.shiftrightunsigned(F.col(_MID), 33))
+    ranked = _sorted_blocks(df, keys, order)
     renamed = [f"_fs_key{i}" for i in range(len(keys))]
     blocks = (ranked.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], F.col(_BLK).alias("_fs_b"))
               .agg(*[F.sum(v).alias(f"_fs_tot_{v}") for v in values]))

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +109,16 @@ def pending_files(listing_df: DataFrame, ledger: DataFrame, folder: str = listin
             .drop("_fs_done"))
 
 
+def _stored_label_map(spark: SparkSession, path: str) -> DataFrame | None:
+    """The dictionary that earlier runs into the same folder saved, if any."""
+    try:
+        return spark.read.schema("label_name string, label_id int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def run_cleaning(spark: SparkSession, flows: DataFrame, listing_df: DataFrame, label_map: DataFrame,
                  ledger_path: str, out_dir: str, folder: str = listing.CAPTURE_FOLDER,
                  min_present: float = MIN_PRESENT, target: str = "label") -> CleanResult:
@@ -115,7 +126,9 @@ def run_cleaning(spark: SparkSession, flows: DataFrame, listing_df: DataFrame, l
 
     Files whose header lacks the ``target`` column are reported as
     ``failed`` and left out of the ledger.  Header-only files are cleaned
-    (they give no rows) and recorded.  Returns where things were written and
+    (they give no rows) and recorded.  A run into a folder that holds an earlier
+    run's output continues its class dictionary, and writes nothing when no file
+    is pending.  Returns where things were written and
     a status table ``path, source, status``.
     """
     ledger = ledger_ops.read_ledger(spark, ledger_path)
@@ -127,6 +140,11 @@ def run_cleaning(spark: SparkSession, flows: DataFrame, listing_df: DataFrame, l
              .withColumn("status", F.when((F.col("status") == "pending") & ~F.coalesce("_fs_ok", F.lit(False)),
                                           F.lit("failed")).otherwise(F.col("status")))
              .drop("_fs_ok", "header"))
+    cleaned_dir = f"{out_dir.rstrip('/')}/cleaned"
+    label_dir = f"{out_dir.rstrip('/')}/label_map"
+    saved_map = _stored_label_map(spark, label_dir)
+    if saved_map is not None and files.where(F.col("status") == "pending").isEmpty():
+        return CleanResult(cleaned_dir, label_dir, ledger_path, files)
     # Fix the plan of this run before anything is recorded.
     files.write.mode("overwrite").parquet(status_dir)
     files = spark.read.parquet(status_dir)
@@ -134,12 +152,13 @@ def run_cleaning(spark: SparkSession, flows: DataFrame, listing_df: DataFrame, l
     rows = flows.join(todo.select("source"), "source", "left_semi")
     header_cols = listing.source_columns(listing_df.join(todo.select("path"), "path", "left_semi"), folder)
 
-    label_dir = f"{out_dir.rstrip('/')}/label_map"
-    extended = labels.extend_label_map(rows, label_map).select("label_name", "label_id")
-    extended.write.mode("overwrite").parquet(label_dir)
+    # Ids already given are never rewritten: a later run only appends unseen names.
+    if saved_map is None:
+        label_map.select("label_name", F.col("label_id").cast("int").alias("label_id")).write.parquet(label_dir)
+        saved_map = spark.read.parquet(label_dir)
+    labels.new_label_names(rows, saved_map).write.mode("append").parquet(label_dir)
     saved_map = spark.read.parquet(label_dir)
 
-    cleaned_dir = f"{out_dir.rstrip('/')}/cleaned"
     cleaned = clean_rows(rows, header_cols, saved_map, min_present)
     (cleaned.sortWithinPartitions("source", "pos").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(cleaned_dir))

@@ -112,9 +112,9 @@ def _vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
-    """Per-source standardisation fitted on the fit sample."""
+    """Per-source standardisation fitted on all rows."""
     rows = _vectors(spark, root)
-    params = scaling.fit_standard(scaling.fit_sample(rows))
+    params = scaling.fit_standard(rows)
     return scaling.apply_standard(rows, params).select("source", "pos", "scaled")
 
 
@@ -138,23 +138,18 @@ def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
 
 def _standardised(spark: SparkSession, root: str):
     rows = _vectors(spark, root)
-    fit_rows = scaling.fit_sample(rows)
-    params = scaling.fit_standard(fit_rows)
-    z = scaling.apply_standard(rows, params, out="z")
-    z_fit = scaling.apply_standard(fit_rows, params, out="z")
-    return z, z_fit
+    return scaling.apply_standard(rows, scaling.fit_standard(rows), out="z")
 
 
 def pca_fit(spark: SparkSession, root: str, components: int = pca.COMPONENTS) -> DataFrame:
     """Principal axes of each source's standardised vectors."""
-    _, z_fit = _standardised(spark, root)
-    return pca.pca_fit(z_fit, "z", components)
+    return pca.pca_fit(_standardised(spark, root), "z", components)
 
 
 def pca_project(spark: SparkSession, root: str, components: int = pca.COMPONENTS, whiten: bool = False) -> DataFrame:
     """Standardised vectors projected on their source's principal axes."""
-    z, z_fit = _standardised(spark, root)
-    axes = pca.pca_fit(z_fit, "z", components)
-    projected = pca.pca_project(z, axes, pca.fit_means(z_fit, "z"), "z", whiten=whiten)
+    z = _standardised(spark, root)
+    axes = pca.pca_fit(z, "z", components)
+    projected = pca.pca_project(z, axes, pca.fit_means(z, "z"), "z", whiten=whiten)
     return projected.select("source", "pos", F.transform("projected", lambda v: v.cast("float")).alias("projected"),
                             "label")

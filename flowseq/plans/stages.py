@@ -49,15 +49,13 @@ def feature_vectors(cleaned: DataFrame) -> DataFrame:
 
 
 def engineer(vectors: DataFrame, components: int = COMPONENTS):
-    """Standardise per source on the fit sample, then project on the leading
+    """Standardise per source over all its rows, then project on the leading
     principal axes.  Returns (projected rows, scaler parameters, axes)."""
     rows = scaling.vectors(vectors)
-    fit_rows = scaling.fit_sample(rows)
-    params = scaling.fit_standard(fit_rows)
+    params = scaling.fit_standard(rows)
     z = scaling.apply_standard(rows, params, out="z")
-    z_fit = scaling.apply_standard(fit_rows, params, out="z")
-    axes = pca.pca_fit(z_fit, "z", components)
-    centers = pca.fit_means(z_fit, "z")
+    axes = pca.pca_fit(z, "z", components)
+    centers = pca.fit_means(z, "z")
     projected = pca.pca_project(z, axes, centers, "z")
     out = projected.select("source", "pos", F.transform("projected", lambda v: v.cast("float")).alias("features"),
                            F.col("label").cast("int"))
@@ -157,38 +155,38 @@ def pair_datasets(datasets: DataFrame) -> DataFrame:
     return train.join(val, "dataset_id")
 
 
-def _clean_all(spark: SparkSession, root: str, work: str):
-    """Clean every data file (an empty ledger), for the feature stage."""
+def _clean_files(spark: SparkSession, root: str, work: str, ledger_path: str):
+    """Clean the data files that the ledger lacks, for the feature stage."""
     from flowseq.plans.cleaning import run_cleaning
     from flowseq.sources.tables import FLOW_RECORDS, LABEL_CATALOG, SOURCE_FILES, read_table
     result = run_cleaning(spark, read_table(spark, root, FLOW_RECORDS), read_table(spark, root, SOURCE_FILES),
-                          read_table(spark, root, LABEL_CATALOG), f"{work}/clean-ledger", f"{work}/clean")
+                          read_table(spark, root, LABEL_CATALOG), ledger_path, f"{work}/clean")
     paths = result.status.where(F.col("status") == "cleaned").select("source", "path")
     return spark.read.parquet(result.cleaned), paths
 
 
-def _feature_run(spark: SparkSession, root: str, ledger_from_input: bool) -> FeatureResult:
+def _feature_run(spark: SparkSession, root: str, resume: bool) -> FeatureResult:
+    """With ``resume``, the stored ledger says which of all files have features; else which are cleaned already."""
     from flowseq.session import new_work_dir
     from flowseq.sources.tables import INGEST_LEDGER, read_table
     work = new_work_dir(spark, "features")
-    cleaned, paths = _clean_all(spark, root, work)
-    ledger_path = f"{work}/ledger"
-    if ledger_from_input:
-        read_table(spark, root, INGEST_LEDGER).write.mode("overwrite").parquet(ledger_path)
-    return run_features(spark, cleaned, paths, ledger_path, f"{work}/out")
+    recorded, empty = f"{work}/ledger", f"{work}/new-ledger"
+    read_table(spark, root, INGEST_LEDGER).write.parquet(recorded)
+    cleaned, paths = _clean_files(spark, root, work, empty if resume else recorded)
+    return run_features(spark, cleaned, paths, recorded if resume else empty, f"{work}/out")
 
 
 def engineer_features(spark: SparkSession, root: str) -> DataFrame:
-    """Clean every capture file, then scale and project each source's rows
+    """Clean the capture files that are not cleaned yet, then scale and project each source's rows
     to 32 principal components."""
-    result = _feature_run(spark, root, ledger_from_input=False)
+    result = _feature_run(spark, root, resume=False)
     return spark.read.parquet(result.vectors).select("source", "pos", "features", "label")
 
 
 def resume_features(spark: SparkSession, root: str) -> DataFrame:
     """Engineer only the cleaned sources the ledger lacks for the feature
     stage; report each source's status and the vectors written."""
-    return _feature_run(spark, root, ledger_from_input=True).status
+    return _feature_run(spark, root, resume=True).status
 
 
 def build_dataset(spark: SparkSession, root: str, dataset_id: str = "00000000") -> DataFrame:

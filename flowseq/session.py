@@ -59,8 +59,8 @@ def build_session(master: str | None = None, app_name: str = "flowseq",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  Only when the session has
-    none (a local test run) is a fresh local folder created and registered.
+    On a cluster this must be set to shared storage, as executors cannot read each
+    other's folders.  Only a local session without one gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -70,6 +70,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     local = tempfile.mkdtemp(prefix="flowseq-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
