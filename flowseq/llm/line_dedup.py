@@ -27,6 +27,7 @@ SIMILARITY = 0.75
 BUCKETS = 1 << 13
 # Lines to compare are sent to every executor up to this many, some 50 MB.
 BROADCAST_LINES = 1_000_000
+_STAYING = "_staying_lines"
 
 
 def numbered_lines(documents: DataFrame) -> DataFrame:
@@ -139,9 +140,10 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     stays as it is.
     """
     lines = F.split("text", "\n")
-    text = F.concat_ws("\n", F.transform("kept", lambda i: F.get(lines, i)))
+    text = F.concat_ws("\n", F.transform(_STAYING, lambda i: F.get(lines, i)))
     blank = ~F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
-    joined = documents.join(kept_lines(documents), "doc_id", "left").filter(F.col("kept").isNotNull() | blank)
+    staying = kept_lines(documents).withColumnRenamed("kept", _STAYING)
+    joined = documents.join(staying, "doc_id", "left").filter(F.col(_STAYING).isNotNull() | blank)
     result = joined.withColumn("text", F.when(blank, F.col("text")).otherwise(text))
     if "n_chars" in documents.columns:
         result = result.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
