@@ -10,10 +10,8 @@ paired with itself in full:
 
 * Documents with equal sets are one class, and only its smallest id goes on.
 * Every member of a table's bucket is compared with the bucket's smallest id.
-* What remains are members of one bucket that those links leave in different
-  components.  Jaccard distance is a metric, so two documents whose distances to
-  the bucket's smallest id differ by more than the limit cannot match.  All other
-  such pairs are compared.
+* Documents whose buckets those links leave in different components meet once more
+  in an exact join on their rarest shingles, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ import hashlib
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowseq.llm.columns import map_columns
@@ -110,6 +108,39 @@ def compare(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return map_columns(both, "a long, b long, shared long, united long", make)
 
 
+def _prefix_candidates(documents: DataFrame, folder: str) -> DataFrame:
+    """Pairs ``a`` and ``b`` from different components that may be linked, leaving out no link.
+
+    With all sets in one order, rarest shingles first, linked documents share a
+    shingle within the first quarter of both.  Passages that many documents quote
+    come last there and bring nobody together.
+    """
+    spark = documents.sparkSession
+
+    def make():
+        def spread(columns: dict) -> dict:
+            sets = [shingles(t).view(np.int64) for t in columns["text"]]
+            repeat = lambda values: [v for v, own in zip(values, sets) for _ in range(len(own))]
+            return {"doc_id": repeat(columns["doc_id"]), "component": repeat(columns["component"]), "n": repeat(map(len, sets)),
+                    "shingle": np.concatenate([*sets, np.zeros(0, np.int64)])}
+
+        return spread
+
+    map_columns(documents.select("doc_id", "component", "text"), "doc_id long, component long, n int, shingle long", make).write.parquet(f"{folder}/spread")
+    rows = spark.read.parquet(f"{folder}/spread")
+    repeated = rows.groupBy("shingle").count().filter("count > 1")
+    in_order = Window.partitionBy("doc_id").orderBy("count", "shingle")
+    prefix = (rows.join(repeated, "shingle", "left").withColumn("count", F.coalesce("count", F.lit(1)))
+              .withColumn("at", F.row_number().over(in_order) - 1)
+              .filter((F.col("count") > 1) & (F.lit(100) * F.col("at") <= F.lit(100 - PERCENT) * F.col("n"))))
+    one, two = (prefix.select("shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "component", "n", "at")]) for k in "ab")
+    # Nothing before the first common shingle is shared, which bounds the intersection.
+    most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    possible = (100 + PERCENT) * most >= PERCENT * (F.col("n_a") + F.col("n_b"))
+    return (one.join(two, "shingle").filter((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & possible)
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -138,27 +169,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     smallest = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("doc_id").alias("members")).filter("members > 1").select("key", "a")
     members = kept(keys.join(smallest, "key"), "members")
 
-    fits = lambda x, y: F.lit(100) * F.least(x, y) >= F.lit(PERCENT) * F.greatest(x, y)
     linked = F.lit(100) * F.col("shared") >= F.lit(PERCENT) * F.col("united")
     candidates = members.filter("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     needed = lambda pairs: texts.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
     stars = kept(compare(candidates, needed(candidates)), "stars")
     found = connected_components(stars.filter(linked).select("a", "b"))
 
-    # Members of one bucket that are still apart, without those too unlike by their distances to its smallest id.
-    placed = (members.join(stars, [members.a == stars.a, members.doc_id == stars.b], "left")
-              .select("key", "doc_id", "n", F.coalesce(1 - F.col("shared") / F.col("united"), F.lit(0.0)).alias("distance"))
-              .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    # Documents that share a bucket with another component may still have links that no star holds.
+    placed = (members.select("key", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("key")
-    placed = kept(placed.filter("distance > 0").join(apart, "key", "left_semi"), "apart")
-    one, two = (placed.select("key", *[F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "n", "distance", "component")]) for k in "ab")
-    limit = 1 - PERCENT / 100 + 1e-9
-    rest = (one.join(two, "key")
-            .filter((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & fits(F.col("n_a"), F.col("n_b"))
-                    & (F.abs(F.col("distance_a") - F.col("distance_b")) <= limit))
-            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-    rest = kept(rest, "rest")
+    placed = kept(placed.join(apart, "key", "left_semi").select("doc_id", "component").distinct(), "apart")
+    rest = kept(_prefix_candidates(texts.join(placed, "doc_id"), folder), "rest")
     if not rest.isEmpty():
         more = kept(compare(rest, needed(rest)), "more")
         found = connected_components(stars.union(more).filter(linked).select("a", "b"))
