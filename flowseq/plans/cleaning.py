@@ -189,6 +189,20 @@ def clean_flows(spark: SparkSession, root: str) -> DataFrame:
         "flow_bytes_s", "service")
 
 
+def stream_clean_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the not-yet-cleaned files as a stream of landing files; the rows equal
+    those of one batch run."""
+    from flowseq.session import new_work_dir
+    from flowseq.sources.tables import FLOW_RECORDS, LABEL_CATALOG, SOURCE_FILES, read_table
+    from flowseq.streaming import queries
+    work = new_work_dir(spark, "clean-stream")
+    ledger_path = _start_ledger(spark, root, work)
+    listed = queries.file_stream(spark, root, f"{SOURCE_FILES}.parquet")
+    queries.run_to_end(queries.start_cleaning(listed, read_table(spark, root, FLOW_RECORDS), read_table(spark, root, LABEL_CATALOG),
+                                              ledger_path, work, f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/cleaned").select("source", "pos", "line_no", "timestamp", "label")
+
+
 def resume_cleaning(spark: SparkSession, root: str) -> DataFrame:
     """Clean only the files the ledger lacks; report each data file's status
     and its raw row count."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowseq.operators import metrics, pca, scaling, splits, windows
+from flowseq.operators import metrics, pca, scaling, smote, splits, windows
 from flowseq.sources.tables import FLOW_FEATURES, read_table
 
 SHARD_ROWS = 900_000
@@ -60,6 +60,11 @@ def block_oversample(spark: SparkSession, root: str) -> DataFrame:
     return splits.block_plan(train)
 
 
+def smote_oversample(spark: SparkSession, root: str) -> DataFrame:
+    """Synthetic feature vectors that raise each source's rare classes to 5 % of its rows."""
+    return smote.smote_oversample(_features(spark, root))
+
+
 def split_label_counts(spark: SparkSession, root: str) -> DataFrame:
     """Windows per split and class after the top-up, with blocks due."""
     moved = _after_top_up(spark, root)

@@ -46,6 +46,15 @@ def stream_classify(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out").select("packet_id", "ts", "pred")
 
 
+def benign_packet_log(spark: SparkSession, root: str) -> DataFrame:
+    """The packets that the live classifier considers benign, from the CSV log it keeps."""
+    weight, bias = load_linear_scorer(read_table(spark, root, MODEL_WEIGHTS))
+    work = new_work_dir(spark, "benign-packets")
+    stream = queries.file_stream(spark, root, f"{PACKET_LOG}.parquet")
+    queries.run_to_end(queries.start_benign_log(stream, weight, bias, f"{work}/out", f"{work}/checkpoint"))
+    return queries.read_benign_log(spark, f"{work}/out")
+
+
 def live_packet_rate(spark: SparkSession, root: str) -> DataFrame:
     """Packets per second from the packet stream, with late rows counted."""
     work = new_work_dir(spark, "packet-rate")

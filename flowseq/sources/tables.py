@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 FLOW_RECORDS = "flow_records"
 SOURCE_FILES = "source_files"
+LANDED_LINES = "landed_lines"
 INGEST_LEDGER = "ingest_ledger"
 LABEL_CATALOG = "label_catalog"
 FLOW_FEATURES = "flow_features"

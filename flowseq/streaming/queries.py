@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowseq.operators import metrics, packets
+from flowseq.plans.cleaning import run_cleaning
+
+CSV_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def file_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -87,3 +90,42 @@ def start_class_counts(score_stream: DataFrame, out_dir: str, checkpoint: str,
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.foreachBatch(_batch_writer(out_dir)).start()
+
+
+def start_benign_log(packet_stream: DataFrame, weight, bias, out_dir: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Append the packets that the linear scorer takes for benign (class 0) to CSV files.
+
+    The file sink records which files each committed batch wrote, so a restart
+    neither repeats nor loses a packet.  Packets lacking an address or the protocol
+    have no score and are left out.
+    """
+    benign = packets.classify_packets(packet_stream, weight, bias).where("pred = 0")
+    writer = (benign.select(F.col("src_ip").alias("Source IP"), F.col("dst_ip").alias("Destination IP"),
+                            F.col("protocol").alias("Protocol"), F.col("ts").alias("Timestamp"))
+              .writeStream.format("csv").option("header", True).option("timestampFormat", CSV_TIME)
+              .option("path", out_dir).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")).start()
+
+
+def read_benign_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The packets logged so far."""
+    return (spark.read.schema("source_ip string, destination_ip string, protocol int, timestamp timestamp")
+            .option("header", True).option("timestampFormat", CSV_TIME).csv(out_dir))
+
+
+def start_cleaning(listing_stream: DataFrame, flows: DataFrame, label_map: DataFrame, ledger_path: str, out_dir: str,
+                   checkpoint: str) -> StreamingQuery:
+    """Clean capture files as their listing rows arrive.
+
+    Each batch of files is one run of the cleaning stage, which skips files the
+    ledger has and replaces a half-written one, so a repeated batch changes nothing.
+    """
+    def clean(batch: DataFrame, batch_id: int) -> None:
+        landed = f"{out_dir.rstrip('/')}/landed/{batch_id}"
+        batch.write.mode("overwrite").parquet(landed)
+        spark = flows.sparkSession
+        run_cleaning(spark, flows, spark.read.parquet(landed), label_map, ledger_path, out_dir)
+
+    return (listing_stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+            .foreachBatch(clean).start())

@@ -6,6 +6,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from flowseq.operators import packets
+from flowseq.plans.cleaning import run_cleaning
+from flowseq.sources.tables import FLOW_RECORDS, LABEL_CATALOG, SOURCE_FILES, read_table
 from flowseq.streaming import queries
 
 
@@ -37,3 +39,33 @@ def test_stream_classifier_equals_batch(spark, data_dir):
     batch = packets.classify_packets(spark.read.parquet(f"{folder}/packet_log.parquet"), weight, bias)
     want = sorted(tuple(r) for r in batch.select("packet_id", "pred").collect())
     assert got == want
+
+
+def test_benign_log_equals_batch_and_survives_restart(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="flowseq-stream-test-")
+    table = spark.read.parquet(f"{folder}/packet_log.parquet")
+    weight, bias = [[1.0, -1.0, 0.0], [0.0, 0.0, 1.0]], [0.0, 0.0]
+    for part in (0, 1):
+        table.where(F.col("packet_id") % 2 == part).write.mode("append").parquet(f"{work}/in")
+        stream = queries.file_stream(spark, f"{work}/in", files_per_batch=1)
+        queries.run_to_end(queries.start_benign_log(stream, weight, bias, f"{work}/out", f"{work}/ckpt"))
+    batch = packets.classify_packets(table, weight, bias).where("pred = 0").select("src_ip", "dst_ip", "protocol", "ts")
+    got = queries.read_benign_log(spark, f"{work}/out")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_streamed_cleaning_equals_one_batch_run(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    work = tempfile.mkdtemp(prefix="flowseq-stream-test-")
+    files, flows, catalog = (read_table(spark, folder, t) for t in (SOURCE_FILES, FLOW_RECORDS, LABEL_CATALOG))
+    paths = sorted(r["path"] for r in files.select("path").collect())
+    middle = paths[len(paths) // 2]
+    for landed in (files.where(F.col("path") < middle), files.where(F.col("path") >= middle)):
+        landed.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        stream = queries.file_stream(spark, f"{work}/in", files_per_batch=1)
+        queries.run_to_end(queries.start_cleaning(stream, flows, catalog, f"{work}/ledger", f"{work}/out", f"{work}/ckpt"))
+    whole = run_cleaning(spark, flows, files, catalog, f"{work}/other-ledger", f"{work}/other")
+    streamed = spark.read.parquet(f"{work}/out/cleaned")
+    batch = spark.read.parquet(whole.cleaned).select(streamed.columns)
+    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
