@@ -4,6 +4,8 @@ import hashlib
 import itertools
 import os
 import random
+import textwrap
+from importlib import resources
 
 import pytest
 import tiktoken
@@ -200,6 +202,31 @@ def test_licences_come_from_the_nearest_directory(spark):
                      "a/y.py": ("MIT", "a/LICENSE"), "a/b/own.py": ("LicenseRef-reserved", "a/b/own.py"), "z.py": (None, None), "ab/x.py": (None, None), None: (None, None)}
 
 
+def test_wrapped_and_surrounded_notices_are_found(spark):
+    texts = resources.files("flowseq.llm") / "licence_texts"
+
+    def commented(name, mark, width):
+        return "\n".join(f"{mark} {line}" for line in textwrap.wrap((texts / f"{name}.txt").read_text(), width))
+
+    # Files made up for the test.
+    files = {
+        "gpl.py": "#!/usr/bin/env python\n# Frobnicator, a tool\n" + commented("GPL-3.0.header", "#", 60) + "\nimport os\n" + prose(1, 300),
+        "lgpl.c": "/* " + commented("LGPL-2.1.header", " *", 50) + " */\n" + prose(2, 50),
+        "bsd.c": "// Copyright 2019 Example Corp. All rights reserved.\n//\n" + commented("BSD-2-Clause", "//", 45),
+        "opening.c": "* Redistribution and use in source and binary forms, with or without\n* modification, are permitted provided that the following conditions\n* are met:",
+        "line.js": "Copyright 2020 Example Corp. Released under the MIT License. See the project page for the list of authors and more.",
+        "tag.rs": "// SPDX-License-Identifier: MIT OR Apache-2.0 \nfn main() {}", "tag.html": "<!-- SPDX-License-Identifier: GPL-2.0-or-later-->",
+        "isc/LICENSE": "Copyright (c) 2021 A. Writer\n\n" + commented("ISC", "", 70), "isc/lib/code.js": "code",
+        "gpl/COPYING": (texts / "GPL-3.0.txt").read_text(), "gpl/code.c": "int x;", "apache/LICENSE": (texts / "Apache-2.0.txt").read_text(),
+        "prose.txt": "The software was released under the old name, and the general public has a license to copy the documentation. " + prose(3, 80),
+    }
+    rows = spark.createDataFrame(list(files.items()), "path string, text string")
+    found = {r["path"]: r["licence"] for r in license_scan.scan_licences(rows).collect()}
+    assert found == {"gpl.py": "GPL-3.0", "lgpl.c": "LGPL-2.1", "bsd.c": "BSD-2-Clause", "opening.c": "BSD-3-Clause", "line.js": "MIT", "tag.rs": "MIT OR Apache-2.0",
+                     "tag.html": "GPL-2.0-or-later", "isc/LICENSE": "ISC", "isc/lib/code.js": "ISC", "gpl/COPYING": "GPL-3.0", "gpl/code.c": "GPL-3.0",
+                     "apache/LICENSE": "Apache-2.0", "prose.txt": None}
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
