@@ -28,6 +28,7 @@ BUCKETS = 1 << 13
 # Lines to compare are sent to every executor up to this many, some 50 MB.
 BROADCAST_LINES = 1_000_000
 _STAYING = "_staying_lines"
+_KEY = "_document_key"
 
 
 def numbered_lines(documents: DataFrame) -> DataFrame:
@@ -132,27 +133,50 @@ def _similarities(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             .select("earlier", "line", (common / (F.size("x") + F.size("y") - common)).alias("similarity")))
 
 
+def _with_keys(documents: DataFrame) -> tuple[DataFrame, str]:
+    """The documents and the column that tells them apart: ``doc_id``, or a new one if some have none.
+
+    Each document without an id gets a key of its own, after all ids.
+    """
+    if documents.filter("doc_id is null").isEmpty():
+        return documents, "doc_id"
+    unnamed = F.col("doc_id").isNull()
+    key = F.struct(unnamed.alias("unnamed"), "doc_id", F.when(unnamed, F.xxhash64("text")).alias("content"),
+                   F.when(unnamed, F.monotonically_increasing_id()).alias("row"))
+    # Written, as the row numbers may differ when they are computed again.
+    folder = new_work_dir(documents.sparkSession, "keyed")
+    documents.withColumn(_KEY, key).write.parquet(f"{folder}/documents")
+    return documents.sparkSession.read.parquet(f"{folder}/documents"), _KEY
+
+
+def _kept_by_key(documents: DataFrame, key: str) -> DataFrame:
+    return kept_lines(documents.select(F.col(key).alias("doc_id"), "text")).withColumnRenamed("doc_id", key)
+
+
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without repeated and blank lines, with all their columns.
 
     ``n_chars``, where there is such a column, is set to the new length.  A document
     whose every line repeats earlier ones goes; one whose text is null or blank
-    stays as it is.
+    stays as it is.  Documents without an id come after all others.
     """
+    columns, schema = documents.columns, documents.schema
+    documents, key = _with_keys(documents)
     lines = F.split("text", "\n")
     text = F.concat_ws("\n", F.transform(_STAYING, lambda i: F.get(lines, i)))
     blank = ~F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
-    staying = kept_lines(documents).withColumnRenamed("kept", _STAYING)
-    joined = documents.join(staying, "doc_id", "left").filter(F.col(_STAYING).isNotNull() | blank)
+    staying = _kept_by_key(documents, key).withColumnRenamed("kept", _STAYING)
+    joined = documents.join(staying, key, "left").filter(F.col(_STAYING).isNotNull() | blank)
     result = joined.withColumn("text", F.when(blank, F.col("text")).otherwise(text))
-    if "n_chars" in documents.columns:
-        result = result.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
-    return result.select(documents.columns)
+    if "n_chars" in columns:
+        result = result.withColumn("n_chars", F.char_length("text").cast(schema["n_chars"].dataType))
+    return result.select(columns)
 
 
 def count_repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_lines`` (without blank ones), ``n_kept`` and ``kept`` of every document."""
     size = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(r"[^ \t\x0B\f\r]")))
-    counted = documents.select("doc_id", size.alias("n_lines")).join(kept_lines(documents), "doc_id", "left")
+    documents, key = _with_keys(documents)
+    counted = documents.select(*{"doc_id": 0, key: 0}, size.alias("n_lines")).join(_kept_by_key(documents, key), key, "left")
     return counted.select("doc_id", "n_lines", F.coalesce(F.size("kept"), F.lit(0)).alias("n_kept"),
                           F.coalesce("kept", F.array().cast("array<int>")).alias("kept"))

@@ -93,6 +93,15 @@ def test_lines_equal_brute_force(spark, copies):
     assert {r["doc_id"] for r in left.collect()} == {d for d, _ in expected} | {0, 1, 2}
 
 
+def test_documents_without_id_keep_their_own_lines(spark):
+    a, b, c = (prose(i, 20) for i in range(3))
+    rows = spark.createDataFrame([(1, a), (None, f"{a}\n{b}"), (None, c), (None, c), (None, None), (2, a)], "doc_id long, text string")
+    left = [tuple(r) for r in line_dedup.remove_repeated_lines(rows).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (None, b), (None, c), (None, None)], key=str)
+    counts = [(r["doc_id"], r["n_lines"], r["n_kept"]) for r in line_dedup.count_repeated_lines(rows).collect()]
+    assert sorted(counts, key=str) == sorted([(1, 1, 1), (None, 2, 1), (None, 1, 1), (None, 1, 0), (None, 0, 0), (2, 1, 0)], key=str)
+
+
 def test_leaks_equal_brute_force(spark):
     items = [prose(i, n) for i, n in enumerate([3, 5, 14, 30, 30, 60])] + [None, ""]
     texts = [*ODD, *items[:6], " ".join(items[:6]) + prose(77, 3000), prose(50, 500), prose(51, 90) + " " + items[3] + " " + prose(52, 90),
