@@ -1,8 +1,8 @@
 """Main text of web pages from container paths that a host's pages agree on.
 
 Pages of one host share a template.  Each page scores its containers by the prose
-in them and votes for the best one, named by its path of tags and classes with
-digits generalised.  The votes are summed for each host in Spark, and every page
+in them and votes for the best one, widened to the title, intro and sections that
+stand beside it and named by its path of tags and classes with digits generalised.  The votes are summed for each host in Spark, and every page
 is then read again with its host's winning path, so that an odd page, with a long
 comment thread or a short article, is still cut where its neighbours are.
 """
@@ -36,6 +36,9 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|commentlist|consent|contentinfo|cookies?|disqus|discussion|footer|"
     r"gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|respond|"
     r"search|share|sharing|sidebar|signup|site-?header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-]|\d)", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Unlinked characters from which a block is prose, and not a label or a date.
+LEAST_PROSE = 80
 _CLOSES_PARAGRAPH = frozenset("""
 address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul
 """.split())
@@ -59,12 +62,12 @@ def describe_tag(tag: str, attributes: str) -> tuple[bool, str]:
     return hidden, re.sub(r"\d+", "#", ".".join([tag, *sorted(names.get("class", "").split())]))
 
 
-def read_blocks(page: str) -> list[tuple[str, str, int]]:
-    """``(text, container path, characters within links)`` of each visible block in page order.
+def read_blocks(page: str) -> list[tuple[str, str, int, bool]]:
+    """``(text, container path, characters within links, whether a heading)`` of each visible block in page order.
 
     Character references are decoded and white space in a block becomes one blank.
     """
-    blocks: list[tuple[str, str, int]] = []
+    blocks: list[tuple[str, str, int, bool]] = []
     opened: list[tuple[str, str, bool]] = []  # tag, container path, whether its contents are hidden
     pieces: list[str] = []
     path, hidden, block_path, linked, in_link, done = "", False, "", 0, 0, 0
@@ -73,7 +76,7 @@ def read_blocks(page: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         if pieces:
             if text := " ".join(html.unescape("".join(pieces)).split()):
-                blocks.append((text, block_path, linked))
+                blocks.append((text, block_path, linked, any(t in HEADINGS for t, _, _ in opened)))
             pieces.clear()
         linked = 0
 
@@ -129,10 +132,10 @@ def within(path: str, container: str) -> bool:
     return path == container or path.startswith(container + ">")
 
 
-def container_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
+def container_scores(blocks: list[tuple[str, str, int, bool]]) -> dict[str, float]:
     """Each container's prose: unlinked characters directly in it, and half of those one level down, and so on."""
     scores: dict[str, float] = {}
-    for text, path, linked in blocks:
+    for text, path, linked, _ in blocks:
         prose = max(0, len(text) - 2 * linked)
         while path:
             scores[path] = scores.get(path, 0.0) + prose
@@ -140,18 +143,34 @@ def container_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
     return scores
 
 
-def best_container(blocks: list[tuple[str, str, int]]) -> str:
-    """The container with the highest score; the outer one of equals, and none for a page without text."""
+def best_container(blocks: list[tuple[str, str, int, bool]]) -> str:
+    """The container with the highest score, widened; the outer one of equals, and none for a page without text."""
     scores = container_scores(blocks)
-    return max(scores, key=lambda p: (scores[p], -len(p), p)) if scores else ""
+    return widened(blocks, max(scores, key=lambda p: (scores[p], -len(p), p))) if scores else ""
 
 
-def article_text(blocks: list[tuple[str, str, int]], container: str | None) -> str:
+def widened(blocks: list[tuple[str, str, int, bool]], container: str) -> str:
+    """The outermost container around this one to which every step adds mostly headings and prose.
+
+    Steps that add nothing are passed over.
+    """
+    outer = container
+    while outer := outer.rpartition(">")[0]:
+        added = [block for block in blocks if within(block[1], outer) and not within(block[1], container)]
+        content = sum(len(text) for text, _, linked, heading in added if heading or len(text) - 2 * linked >= LEAST_PROSE)
+        if 2 * content < sum(len(text) for text, *_ in added):
+            break
+        if added:
+            container = outer
+    return container
+
+
+def article_text(blocks: list[tuple[str, str, int, bool]], container: str | None) -> str:
     """The blocks in ``container``, or in the page's own best one where it lacks that."""
-    chosen = [text for text, path, _ in blocks if within(path, container)] if container else []
+    chosen = [text for text, path, *_ in blocks if within(path, container)] if container else []
     if not chosen:
         own = best_container(blocks)
-        chosen = [text for text, path, _ in blocks if within(path, own)] if own else [text for text, _, _ in blocks]
+        chosen = [text for text, path, *_ in blocks if within(path, own)] if own else [text for text, *_ in blocks]
     return "\n".join(chosen)
 
 

@@ -203,6 +203,16 @@ def test_page_text(spark):
     assert [found[i] for i in (9, 10, 11, 12)] == ["", "", "plain & simple", "Other template"]
 
 
+def test_titles_intros_and_sections_belong_to_the_article(spark):
+    intro, first, second = prose(1, 40), prose(2, 300), prose(3, 90)
+    menu = "<div class=links>" + "<p><a href=/>Another page of this site</a></p>" * 9 + "</div><div class=legal>Example Ltd</div>"
+    nested = f"<body><div class=page><article><h1>Title</h1><div class=intro>{intro}</div><div class=body><p>{first}</p></div></article></div>{menu}</body>"
+    split = f"<body>{menu}<div class=post><h1>Title</h1><section class=a><p>{first}</p></section><section class=b><h2>More</h2><p>{second}</p></section></div></body>"
+    pages = [(i, f"http://{host}.example/{i}", page) for i, (host, page) in enumerate([("a", nested)] * 3 + [("b", split)] * 3)]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {**dict.fromkeys(range(3), f"Title\n{intro}\n{first}"), **dict.fromkeys(range(3, 6), f"Title\n{first}\nMore\n{second}")}
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/COPYING", prose(1, 9) + "\nLicensed under CC BY-NC 4.0."),
              ("a/y.py", None), ("a/b/own.py", "# All rights reserved."), ("z.py", "the license of this"), ("ab/x.py", ""), (None, "Released under the MIT License.")]
