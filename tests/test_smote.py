@@ -7,7 +7,6 @@ from flowseq.operators import smote
 
 def test_new_vectors_lie_between_neighbours(spark, monkeypatch):
     monkeypatch.setattr(smote, "BLOCK_ROWS", 4)
-    monkeypatch.setattr(smote, "STARTS", 6)
     rng = np.random.default_rng(5)
     vectors = {1: rng.normal(size=(10, 3)).astype("float32"), 2: rng.normal(size=(2, 3)).astype("float32"),
                3: rng.normal(size=(1, 3)).astype("float32"), 0: np.zeros((500, 3), "float32")}
@@ -29,3 +28,14 @@ def test_new_vectors_lie_between_neighbours(spark, monkeypatch):
         assert fits
     again = smote.smote_oversample(frame.repartition(7)).collect()
     assert sorted(map(str, made)) == sorted(map(str, again))
+
+
+def test_every_row_of_a_class_starts_new_vectors(spark, monkeypatch):
+    monkeypatch.setattr(smote, "BLOCK_ROWS", 500)
+    rng = np.random.default_rng(6)
+    # 200 groups of six near vectors: all neighbours of a vector are in its group.
+    vectors = np.repeat(np.arange(200) * 100.0, 6)[:, None] + rng.normal(size=(1200, 2))
+    rows = [("a", i, 1, v.tolist()) for i, v in enumerate(vectors)] + [("a", 1200 + i, 0, [0.0, 0.0]) for i in range(2400)]
+    made = smote.smote_oversample(spark.createDataFrame(rows, "source string, pos long, label int, features array<float>"), share=0.5)
+    groups = [round(r["features"][0] / 100) for r in made.where("label = 1").collect()]
+    assert np.bincount(groups).tolist() == [12] * 200
