@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowseq.llm import byte_bpe, decontaminate, html_text, language_id, line_dedup, near_dedup, spot_fingerprints, token_counts, toxicity
+from flowseq.llm import (byte_bpe, decontaminate, html_text, language_id, line_dedup, near_dedup, phrases, piece_bpe, spot_fingerprints,
+                         token_counts, toxicity, whitening)
 from flowseq.session import new_work_dir
 from flowseq.sources.tables import read_table
 
@@ -77,3 +78,18 @@ def leaked_test_items(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each document repeat earlier ones, and which stay."""
     return line_dedup.count_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading components of every embedding, scaled to unit variance."""
+    return whitening.whiten_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    return piece_bpe.round_trip(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
