@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,14 +60,19 @@ def pending_counts(discovered: DataFrame, ledger: DataFrame, stages=("cleaning",
                  F.count_if(F.col("done").isNull()).alias("pending")))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet folder read with ``schema``; one that was never written is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Read a ledger folder; an absent ledger is an empty one."""
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except Exception as err:  # a missing folder means nothing has been recorded yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        raise
+    return read_or_empty(spark, path, LEDGER_SCHEMA)
 
 
 def append_ledger(spark: SparkSession, path: str, stage: str, inputs: list[str],

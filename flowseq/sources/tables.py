@@ -17,6 +17,8 @@ FLOW_FEATURES = "flow_features"
 WINDOW_SCORES = "window_scores"
 PACKET_LOG = "packet_log"
 MODEL_WEIGHTS = "model_weights"
+START_WEIGHTS = "start_weights"
+DATASET_WINDOWS = "dataset_windows"
 
 # Columns of flow_records that identify a row rather than describe a flow.
 FLOW_KEY_COLUMNS = ("source", "line_no")
