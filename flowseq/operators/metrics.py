@@ -142,15 +142,22 @@ def roc_auc_ovr(probs: DataFrame, by=("source",), bins: int | None = None) -> Da
 
     For class c, AUC_c is the chance that a window of class c scores higher on
     ``probs[c]`` than a window of another class, ties counting one half.
-    Exact by default; with ``bins`` the scores are first rounded down to that
-    many equal-width bins, which bounds the work per class to ``bins`` rows.
+    Exact by default.  With ``bins``, the scores between two of that many quantiles
+    of the other classes' scores count as tied, which leaves about ``2 * bins`` rows
+    per class and an error of at most ``0.5 / bins``, however small a class's scores.
     Null when fewer than two classes are seen.
     """
     by = list(by)
     pairs, seen = _one_vs_rest(probs, by)
     score = F.col("score")
     if bins:
-        score = F.least(F.floor(score * bins), F.lit(bins - 1)).cast("long")
+        shares = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+        edges = (pairs.where(F.col("label") != F.col("cls")).groupBy(*by, "cls")
+                 .agg(F.array_distinct(F.percentile_approx("score", shares, F.lit(100 * bins))).alias("edges")))
+        pairs = pairs.join(edges, [*by, "cls"], "left")
+        # An edge is a score that occurs and keeps a place of its own, so frequent equal scores stay exact.
+        below = F.size(F.filter("edges", lambda e: e < score))
+        score = 2 * F.coalesce(below, F.lit(0)) + F.coalesce(F.array_contains("edges", score), F.lit(False)).cast("int")
     tallies = (pairs.groupBy(*by, "cls", score.alias("s"))
                .agg(F.count_if(F.col("label") == F.col("cls")).alias("pos"),
                     F.count_if(F.col("label") != F.col("cls")).alias("neg")))

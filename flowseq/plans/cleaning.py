@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from flowseq.functions.columns import finite_or_null, is_present
 from flowseq.functions.time import epoch_seconds
 from flowseq.operators import cleaning, labels, ordering
 from flowseq.operators.profiling import column_types, numeric_columns, string_columns
+from flowseq.plans.isolation import run_isolated
 from flowseq.sources import ledger as ledger_ops
 from flowseq.sources import listing
 
@@ -44,6 +44,7 @@ class CleanResult:
     label_map: str
     ledger: str
     status: DataFrame
+    rows: DataFrame
 
 
 def source_parameters(flows: DataFrame, header_cols: DataFrame, min_present: float = MIN_PRESENT) -> DataFrame:
@@ -109,14 +110,11 @@ def pending_files(listing_df: DataFrame, ledger: DataFrame, folder: str = listin
             .drop("_fs_done"))
 
 
-def _stored_label_map(spark: SparkSession, path: str) -> DataFrame | None:
-    """The dictionary that earlier runs into the same folder saved, if any."""
-    try:
-        return spark.read.schema("label_name string, label_id int").parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def cleaned_schema(flows: DataFrame) -> str:
+    """The stored columns of cleaned rows: numbers as doubles, texts as codes."""
+    values = {c: "double" for c in numeric_columns(flows) if c != "line_no"} | {c: "int" for c in string_columns(flows)}
+    names = [c for c in flows.columns if c in values and c not in ("source", "timestamp", "label")]
+    return ", ".join(["pos bigint, line_no bigint, timestamp bigint, label int", *(f"`{name}` {values[name]}" for name in names), "source string"])
 
 
 def run_cleaning(spark: SparkSession, flows: DataFrame, listing_df: DataFrame, label_map: DataFrame,
@@ -124,47 +122,65 @@ def run_cleaning(spark: SparkSession, flows: DataFrame, listing_df: DataFrame, l
                  min_present: float = MIN_PRESENT, target: str = "label") -> CleanResult:
     """Clean every pending data file and record it.
 
-    Files whose header lacks the ``target`` column are reported as
-    ``failed`` and left out of the ledger.  Header-only files are cleaned
-    (they give no rows) and recorded.  A run into a folder that holds an earlier
-    run's output continues its class dictionary, and writes nothing when no file
-    is pending.  Returns where things were written and
-    a status table ``path, source, status``.
+    Files whose header lacks the ``target`` column are reported as ``failed``, as are
+    those that make cleaning fail; they are left out of the ledger while the others go
+    on.  Header-only files are cleaned (they give no rows) and recorded.  A run into a
+    folder that holds an earlier run's output continues its class dictionary, and
+    writes nothing when no file is pending.  Returns where things were written, the
+    cleaned rows, and a status table ``path, source, status, reason``.
     """
     ledger = ledger_ops.read_ledger(spark, ledger_path)
     status_dir = f"{out_dir.rstrip('/')}/status"
     files = pending_files(listing_df, ledger, folder)
     fields = listing.header_fields(files.select("path", "header"))
     has_target = fields.groupBy("path").agg(F.max(F.col("name") == target).alias("_fs_ok"))
+    lacking = (F.col("status") == "pending") & ~F.coalesce("_fs_ok", F.lit(False))
     files = (files.join(has_target, "path", "left")
-             .withColumn("status", F.when((F.col("status") == "pending") & ~F.coalesce("_fs_ok", F.lit(False)),
-                                          F.lit("failed")).otherwise(F.col("status")))
-             .drop("_fs_ok", "header"))
+             .select("path", "source", F.when(lacking, F.lit("failed")).otherwise(F.col("status")).alias("status"),
+                     F.when(lacking, F.lit(f"no {target} column")).alias("reason")))
     cleaned_dir = f"{out_dir.rstrip('/')}/cleaned"
     label_dir = f"{out_dir.rstrip('/')}/label_map"
-    saved_map = _stored_label_map(spark, label_dir)
-    if saved_map is not None and files.where(F.col("status") == "pending").isEmpty():
-        return CleanResult(cleaned_dir, label_dir, ledger_path, files)
+    map_schema = "label_name string, label_id int"
+
+    def result(status: DataFrame) -> CleanResult:
+        return CleanResult(cleaned_dir, label_dir, ledger_path, status, ledger_ops.read_or_empty(spark, cleaned_dir, cleaned_schema(flows)))
+
+    saved_map = ledger_ops.read_or_empty(spark, label_dir, map_schema)
+    if not saved_map.isEmpty() and files.where(F.col("status") == "pending").isEmpty():
+        return result(files)
     # Fix the plan of this run before anything is recorded.
     files.write.mode("overwrite").parquet(status_dir)
     files = spark.read.parquet(status_dir)
     todo = files.where(F.col("status") == "pending")
-    rows = flows.join(todo.select("source"), "source", "left_semi")
-    header_cols = listing.source_columns(listing_df.join(todo.select("path"), "path", "left_semi"), folder)
-
-    # Ids already given are never rewritten: a later run only appends unseen names.
-    if saved_map is None:
-        label_map.select("label_name", F.col("label_id").cast("int").alias("label_id")).write.parquet(label_dir)
-        saved_map = spark.read.parquet(label_dir)
-    labels.new_label_names(rows, saved_map).write.mode("append").parquet(label_dir)
-    saved_map = spark.read.parquet(label_dir)
-
-    cleaned = clean_rows(rows, header_cols, saved_map, min_present)
-    (cleaned.sortWithinPartitions("source", "pos").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(cleaned_dir))
-    ledger_ops.append_ledger_rows(todo.select("path"), ledger_path, STAGE)
-    status = files.withColumn("status", F.when(F.col("status") == "pending", F.lit("cleaned")).otherwise(F.col("status")))
-    return CleanResult(cleaned_dir, label_dir, ledger_path, status)
+    if saved_map.isEmpty():
+        label_map.select("label_name", F.col("label_id").cast("int").alias("label_id")).write.mode("overwrite").parquet(label_dir)
+
+    def clean(sources: list[str]) -> None:
+        chosen = F.broadcast(spark.createDataFrame([(s,) for s in sources], "source string"))
+        rows = flows.join(chosen, "source", "left_semi")
+        header_cols = listing.source_columns(listing_df.join(todo.join(chosen, "source", "left_semi").select("path"), "path", "left_semi"), folder)
+        # Ids already given are never rewritten: new names are only appended.
+        known = spark.read.schema(map_schema).parquet(label_dir)
+        labels.new_label_names(rows, known).write.mode("append").parquet(label_dir)
+        cleaned = clean_rows(rows, header_cols, spark.read.schema(map_schema).parquet(label_dir), min_present)
+        (cleaned.sortWithinPartitions("source", "pos").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(cleaned_dir))
+
+    # File names only; the rows of all files go through one plan unless one of them fails.
+    pending = sorted(row["source"] for row in todo.select("source").distinct().collect())
+    status = with_failures(files, run_isolated(pending, clean), "cleaned")
+    ledger_ops.append_ledger_rows(status.where("status = 'cleaned'"), ledger_path, STAGE)
+    return result(status)
+
+
+def with_failures(files: DataFrame, failed: dict[str, str], done: str) -> DataFrame:
+    """Set the status of pending files to ``done``, or to ``failed`` with a reason."""
+    reasons = files.sparkSession.createDataFrame(list(failed.items()), "source string, _fs_reason string")
+    pending = F.col("status") == "pending"
+    return (files.join(F.broadcast(reasons), "source", "left")
+            .withColumn("reason", F.when(pending, F.col("_fs_reason")).otherwise(F.col("reason")))
+            .withColumn("status", F.when(pending & F.col("_fs_reason").isNotNull(), F.lit("failed")).when(pending, F.lit(done)).otherwise(F.col("status")))
+            .select("path", "source", "status", "reason"))
 
 
 def _start_ledger(spark: SparkSession, root: str, work: str) -> str:
@@ -184,7 +200,7 @@ def clean_flows(spark: SparkSession, root: str) -> DataFrame:
     ledger_path = _start_ledger(spark, root, work)
     result = run_cleaning(spark, read_table(spark, root, FLOW_RECORDS), read_table(spark, root, SOURCE_FILES),
                           read_table(spark, root, LABEL_CATALOG), ledger_path, work)
-    return spark.read.parquet(result.cleaned).select(
+    return result.rows.select(
         "source", "pos", "line_no", "timestamp", "label", "src_ip", "dst_ip", "flow_key", "flow_duration",
         "flow_bytes_s", "service")
 
@@ -198,9 +214,10 @@ def stream_clean_flows(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "clean-stream")
     ledger_path = _start_ledger(spark, root, work)
     listed = queries.file_stream(spark, root, f"{SOURCE_FILES}.parquet")
-    queries.run_to_end(queries.start_cleaning(listed, read_table(spark, root, FLOW_RECORDS), read_table(spark, root, LABEL_CATALOG),
+    flows = read_table(spark, root, FLOW_RECORDS)
+    queries.run_to_end(queries.start_cleaning(listed, flows, read_table(spark, root, LABEL_CATALOG),
                                               ledger_path, work, f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/cleaned").select("source", "pos", "line_no", "timestamp", "label")
+    return ledger_ops.read_or_empty(spark, f"{work}/cleaned", cleaned_schema(flows)).select("source", "pos", "line_no", "timestamp", "label")
 
 
 def resume_cleaning(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowseq.operators import labels, lstm, metrics, windows
+from flowseq.plans import scores
 from flowseq.session import new_work_dir
+from flowseq.sources import archives
 from flowseq.sources.tables import FLOW_FEATURES, LABEL_CATALOG, MODEL_WEIGHTS, read_table
 
 FLOW_MODEL = "flow_lstm"
@@ -69,3 +75,35 @@ def detect_and_evaluate(spark: SparkSession, root: str, threshold: float = ALERT
     paths = detect(spark, read_table(spark, root, FLOW_FEATURES), read_table(spark, root, MODEL_WEIGHTS),
                    read_table(spark, root, LABEL_CATALOG), out, threshold)
     return spark.read.parquet(paths["shares"])
+
+
+def score_archives(spark: SparkSession, folder: str, weights: DataFrame, model: str = FLOW_MODEL) -> DataFrame:
+    """Class logits of every window in a folder's archives, with ``source, window_id, label``.
+
+    A label that the model has no class for becomes -1.  Missing weights raise before
+    anything is read.
+    """
+    tensors = lstm.load_weights(weights, model)
+    lstm.check_lstm(tensors)
+    shipped, classes = spark.sparkContext.broadcast(tensors), tensors["fc.bias"].size
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for _, part in frame.groupby("steps"):
+                for at in range(0, len(part), lstm.SCORE_BATCH):
+                    rows = part.iloc[at:at + lstm.SCORE_BATCH]
+                    contents = np.nan_to_num(np.stack(rows["features"].to_numpy()), nan=0.0).reshape(len(rows), rows["steps"].iloc[0], -1)
+                    yield pd.DataFrame({"source": rows["source"], "window_id": rows["window_id"], "label": rows["label"].where(
+                        rows["label"].between(0, classes - 1), -1), "logits": lstm.lstm_forward(contents, shipped.value).tolist()})
+
+    # A few large archives still keep all tasks busy.
+    parts = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    windows_read = archives.read_archives(spark, folder).repartition(parts, "source", "window_id")
+    return windows_read.mapInPandas(run, "source string, window_id long, label int, logits array<double>")
+
+
+def evaluate_archives(spark: SparkSession, folder: str, weights: DataFrame, catalog: DataFrame, out_dir: str,
+                      threshold: float = ALERT_SHARE) -> DataFrame:
+    """Score the archives' windows once, store the logits below ``out_dir`` and evaluate each archive."""
+    score_archives(spark, folder, weights).write.mode("overwrite").parquet(f"{out_dir}/scores")
+    return scores.evaluate(spark.read.parquet(f"{out_dir}/scores"), catalog, threshold)

@@ -73,8 +73,8 @@ def roc_auc_ovr(spark: SparkSession, root: str) -> DataFrame:
     return metrics.roc_auc_ovr(metrics.with_probs(_scores(spark, root)))
 
 
-def approx_roc_auc(spark: SparkSession, root: str, bins: int = 100_000) -> DataFrame:
-    """Mean one-vs-rest ROC AUC per source from binned probabilities."""
+def approx_roc_auc(spark: SparkSession, root: str, bins: int = 200) -> DataFrame:
+    """Mean one-vs-rest ROC AUC per source from probabilities binned by rank."""
     return metrics.roc_auc_ovr(metrics.with_probs(_scores(spark, root)), bins=bins)
 
 
@@ -94,10 +94,10 @@ def class_diversity(spark: SparkSession, root: str) -> DataFrame:
         "source", "true_classes", "pred_classes", "truth_ok", "pred_ok")
 
 
-def evaluate_window_scores(spark: SparkSession, root: str, threshold: float = ALERT_SHARE) -> DataFrame:
-    """One evaluation row per source: accuracy, macro and weighted F1, mean
-    one-vs-rest AUC and the names of alerting predicted classes."""
-    scores = metrics.with_pred(metrics.with_probs(_scores(spark, root)))
+def evaluate(scores: DataFrame, catalog: DataFrame, threshold: float = ALERT_SHARE) -> DataFrame:
+    """One row per source of scored windows: how many have a known label, accuracy, macro and weighted
+    F1, mean one-vs-rest AUC and the names of alerting predicted classes."""
+    scores = metrics.with_pred(metrics.with_probs(scores))
     report = metrics.classification_report(scores)
     summary = report.groupBy("source").agg(
         F.max(F.when(F.col("row").isin("accuracy", "micro avg"), F.col("support"))).alias("windows"),
@@ -107,7 +107,7 @@ def evaluate_window_scores(spark: SparkSession, root: str, threshold: float = AL
     accuracy = known.groupBy("source").agg((F.count_if(F.col("pred") == F.col("label")) / F.count(F.lit(1))).alias("accuracy"))
     auc = metrics.roc_auc_ovr(scores).select("source", "auc")
     shares = metrics.class_shares(scores, threshold).where("alert")
-    named = labels.decode_labels(shares, read_table(spark, root, LABEL_CATALOG), id_col="pred", out="name")
+    named = labels.decode_labels(shares, catalog, id_col="pred", out="name")
     alerts = named.groupBy("source").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pred", "name"))), lambda s: s["name"]).alias("alerts"))
     sources = scores.select("source").distinct()
@@ -118,6 +118,11 @@ def evaluate_window_scores(spark: SparkSession, root: str, threshold: float = AL
                     F.coalesce("alerts", F.array().cast("array<string>")).alias("alerts")))
 
 
+def evaluate_window_scores(spark: SparkSession, root: str, threshold: float = ALERT_SHARE) -> DataFrame:
+    """Evaluate the stored window scores of each source."""
+    return evaluate(_scores(spark, root), read_table(spark, root, LABEL_CATALOG), threshold)
+
+
 def chunked_class_share(spark: SparkSession, root: str, size: int = 15_000, overlap: float = 0.5,
                         threshold: float = ALERT_SHARE) -> DataFrame:
     """Predicted class shares weighted as the chunked batch scorer counts

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from flowseq.functions.columns import float_or_zero
 from flowseq.operators import pca, scaling, splits, windows
 from flowseq.operators.ordering import dense_position
+from flowseq.plans.cleaning import run_cleaning, with_failures
+from flowseq.plans.isolation import run_isolated
 from flowseq.sources import ledger as ledger_ops
 
 KEY_COLUMNS = ("source", "pos", "line_no", "label")
 COMPONENTS = 32
 SHARD_ROWS = 900_000
+VECTOR_SCHEMA = "pos bigint, features array<float>, label int, source string, shard int"
 
 
 @dataclass
@@ -31,6 +34,7 @@ class FeatureResult:
     scaler: str
     axes: str
     status: DataFrame
+    rows: DataFrame
 
 
 def feature_vectors(cleaned: DataFrame) -> DataFrame:
@@ -66,31 +70,39 @@ def run_features(spark: SparkSession, cleaned: DataFrame, source_paths: DataFram
                  out_dir: str, components: int = COMPONENTS, shard_rows: int = SHARD_ROWS,
                  stage: str = "features") -> FeatureResult:
     """Engineer every cleaned source whose path the ledger lacks for
-    ``stage``.  Sources with fewer than ``components`` columns fail and are
-    left out of the outputs and the ledger.  ``source_paths`` maps ``source``
-    to its raw ``path``."""
+    ``stage``.  Sources with fewer than ``components`` columns, and those that make
+    the work fail, are reported as ``failed`` and left out of the outputs and the
+    ledger.  ``source_paths`` maps ``source`` to its raw ``path``.  ``status`` has
+    ``path, source, status, reason, rows``."""
     base = out_dir.rstrip("/")
     ledger = ledger_ops.read_ledger(spark, ledger_path)
     done = ledger.where(F.col("stage") == stage).select("path").distinct().withColumn("_fs_done", F.lit(True))
     vectors = feature_vectors(cleaned)
     dims = vectors.groupBy("source").agg(F.max("dims").alias("dims"), F.count(F.lit(1)).alias("rows"))
-    status = (dims.join(source_paths, "source").join(done, "path", "left")
-              .withColumn("status", F.when(F.col("_fs_done"), F.lit("skipped"))
-                          .when(F.col("dims") < components, F.lit("failed")).otherwise(F.lit("engineered")))
-              .select("path", "source", "status", F.when(F.col("_fs_done").isNull() & (F.col("dims") >= components),
-                                                         F.col("rows")).otherwise(F.lit(0)).cast("long").alias("rows")))
-    status.write.mode("overwrite").parquet(f"{base}/status")
-    status = spark.read.parquet(f"{base}/status")
-    todo = status.where(F.col("status") == "engineered")
-    projected, params, axes = engineer(vectors.join(todo.select("source"), "source", "left_semi"), components)
-    params.write.mode("overwrite").parquet(f"{base}/scaler")
-    axes.write.mode("overwrite").parquet(f"{base}/axes")
-    shard = ((F.col("pos") / shard_rows).cast("long") + 1).cast("int")
-    (projected.withColumn("shard", shard).sortWithinPartitions("source", "pos").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-     .partitionBy("source", "shard").parquet(f"{base}/vectors"))
-    ledger_ops.append_ledger_rows(todo.select("path"), ledger_path, stage)
-    return FeatureResult(f"{base}/vectors", f"{base}/scaler", f"{base}/axes", status)
+    narrow = F.col("_fs_done").isNull() & (F.col("dims") < components)
+    files = (dims.join(source_paths, "source").join(done, "path", "left")
+             .select("path", "source", F.when(F.col("_fs_done"), F.lit("skipped")).when(narrow, F.lit("failed")).otherwise(F.lit("pending")).alias("status"),
+                     F.when(narrow, F.lit(f"fewer than {components} feature columns")).alias("reason"), F.col("rows").alias("_fs_rows")))
+    files.write.mode("overwrite").parquet(f"{base}/status")
+    files = spark.read.parquet(f"{base}/status")
+
+    def write(sources: list[str]) -> None:
+        chosen = F.broadcast(spark.createDataFrame([(s,) for s in sources], "source string"))
+        projected, params, axes = engineer(vectors.join(chosen, "source", "left_semi"), components)
+        shard = ((F.col("pos") / shard_rows).cast("long") + 1).cast("int")
+        for frame, name, parts in ((params, "scaler", ["source"]), (axes, "axes", ["source"]),
+                                   (projected.withColumn("shard", shard).sortWithinPartitions("source", "pos"), "vectors", ["source", "shard"])):
+            (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+             .partitionBy(*parts).parquet(f"{base}/{name}"))
+
+    pending = sorted(row["source"] for row in files.where("status = 'pending'").select("source").distinct().collect())
+    status = with_failures(files, run_isolated(pending, write), "engineered")
+    ledger_ops.append_ledger_rows(status.where("status = 'engineered'"), ledger_path, stage)
+    counts = files.select("path", "_fs_rows")
+    status = status.join(counts, "path").select("path", "source", "status", "reason", F.when(
+        F.col("status") == "engineered", F.col("_fs_rows")).otherwise(F.lit(0)).cast("long").alias("rows"))
+    return FeatureResult(f"{base}/vectors", f"{base}/scaler", f"{base}/axes", status,
+                         ledger_ops.read_or_empty(spark, f"{base}/vectors", VECTOR_SCHEMA))
 
 
 def dataset_keys(rows: DataFrame, share: float = splits.VAL_SHARE, seed: int = splits.SEED) -> DataFrame:
@@ -117,12 +129,13 @@ def dataset_keys(rows: DataFrame, share: float = splits.VAL_SHARE, seed: int = s
 
 
 def run_dataset(spark: SparkSession, features: DataFrame, ledger_path: str, out_dir: str,
-                dataset_id: str | None = None, stage: str = "sequences") -> str:
+                dataset_id: str | None = None, stage: str = "sequences", source_paths: DataFrame | None = None) -> str:
     """Build and write one stamped dataset; returns its folder.
 
     Writes ``sequences`` (windows per source), ``datasets`` partitioned by
     ``dataset_id`` and ``split``, and ``label_counts`` per split, then
-    records the built sources in the ledger.
+    records the built sources in the ledger: by the ``path`` that ``source_paths`` has
+    for each ``source``, or else by name.
     """
     base = out_dir.rstrip("/")
     stamp = dataset_id or dt.datetime.now(dt.timezone.utc).strftime("%m%d%H%M")
@@ -142,7 +155,9 @@ def run_dataset(spark: SparkSession, features: DataFrame, ledger_path: str, out_
      .partitionBy("dataset_id", "split").parquet(f"{base}/datasets"))
     keys.groupBy("split", "label").agg(F.count(F.lit(1)).alias("windows")).write.mode("overwrite").parquet(
         f"{base}/label_counts")
-    ledger_ops.append_ledger_rows(features.select(F.col("source").alias("path")).distinct(), ledger_path, stage)
+    built = features.select("source").distinct()
+    paths = built.select(F.col("source").alias("path")) if source_paths is None else source_paths.join(built, "source", "left_semi")
+    ledger_ops.append_ledger_rows(paths, ledger_path, stage)
     return f"{base}/datasets"
 
 
@@ -157,12 +172,11 @@ def pair_datasets(datasets: DataFrame) -> DataFrame:
 
 def _clean_files(spark: SparkSession, root: str, work: str, ledger_path: str):
     """Clean the data files that the ledger lacks, for the feature stage."""
-    from flowseq.plans.cleaning import run_cleaning
     from flowseq.sources.tables import FLOW_RECORDS, LABEL_CATALOG, SOURCE_FILES, read_table
     result = run_cleaning(spark, read_table(spark, root, FLOW_RECORDS), read_table(spark, root, SOURCE_FILES),
                           read_table(spark, root, LABEL_CATALOG), ledger_path, f"{work}/clean")
     paths = result.status.where(F.col("status") == "cleaned").select("source", "path")
-    return spark.read.parquet(result.cleaned), paths
+    return result.rows, paths
 
 
 def _feature_run(spark: SparkSession, root: str, resume: bool) -> FeatureResult:
@@ -180,13 +194,13 @@ def engineer_features(spark: SparkSession, root: str) -> DataFrame:
     """Clean the capture files that are not cleaned yet, then scale and project each source's rows
     to 32 principal components."""
     result = _feature_run(spark, root, resume=False)
-    return spark.read.parquet(result.vectors).select("source", "pos", "features", "label")
+    return result.rows.select("source", "pos", "features", "label")
 
 
 def resume_features(spark: SparkSession, root: str) -> DataFrame:
     """Engineer only the cleaned sources the ledger lacks for the feature
     stage; report each source's status and the vectors written."""
-    return _feature_run(spark, root, resume=True).status
+    return _feature_run(spark, root, resume=True).status.drop("reason")
 
 
 def build_dataset(spark: SparkSession, root: str, dataset_id: str = "00000000") -> DataFrame:
