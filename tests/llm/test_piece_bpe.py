@@ -22,15 +22,22 @@ def test_equals_the_library(codec):
     draw = random.Random(5)
     texts = ["".join(draw.choices(PARTS, k=draw.randint(0, 25))) for _ in range(5000)]
     texts += ["a" * 20_000, " " * 20_000, "的" * 5_000, "ab\n" * 5_000]
-    assert [codec.encode(t) for t in texts] == codec.library.encode(texts, num_threads=1)
+    assert codec.encode(texts) == (codec.library.encode(texts, num_threads=1), [True] * len(texts))
 
 
 def test_rare_stretches_make_way(codec, monkeypatch):
     monkeypatch.setattr(piece_bpe, "MAX_STORED", 3)
-    text = " ".join(f"word{i % 5}x{i % 7}" for i in range(200))
-    codec.ids.clear()
-    assert codec.encode(text) == codec.library.encode(text)
-    assert len(codec.ids) <= 3
+    for start in range(0, 40, 2):
+        text = " ".join(f"word{i}" for i in range(start, start + 4))
+        assert codec.encode([text])[0] == [codec.library.encode(text)]
+    assert len(codec.recent) < 20
+
+
+def test_wrong_ids_are_reported_and_forgotten(codec, monkeypatch):
+    monkeypatch.setattr(codec, "_merge", lambda stretches: {s: b"\5\0\0\0" for s in stretches})
+    assert codec.encode(["unseenstretch", ""]) == ([[5], []], [False, True])
+    monkeypatch.undo()
+    assert codec.encode(["unseenstretch"])[1] == [True]
 
 
 def test_documents(spark, codec):
