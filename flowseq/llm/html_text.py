@@ -12,11 +12,13 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowseq.llm.columns import map_columns
+from flowseq.session import new_work_dir
 
 # Elements whose contents are never part of an article's text.
 HIDDEN = frozenset("""
@@ -31,70 +33,88 @@ strike strong sub sup time tt u var wbr
 """.split())
 # Containers that may hold a page's article.
 CONTAINERS = frozenset("article main section div td body center blockquote".split())
-# Words in a class, id or role that mark page furniture.
+# Whole names in a class, id or role that mark page furniture, alone or beside a word for a place or a part.  Names of a
+# layout's state, such as has-sidebar or comments-open, stand on elements around an article and don't match.
+_PLACE = r"(?:(?:site|page|main|global|top|bottom|left|right|header|footer|primary|secondary|post|entry|article|blog|js|sticky|floating|inline|mobile)[_-]+)*"
+_PART = (r"(?:[_-]*(?:area|banner|bar|block|body|bottom|box|button|container|content|desktop|dialog|follow|footer|form|header|holder|icon|inner|"
+         r"item|left|link|list|main|media|menu|message|mobile|nav|notice|overlay|panel|post|primary|right|secondary|section|share|signup|slot|"
+         r"stories|subscribe|text|thread|top|unit|widget|wrap|wrapper|\d)s?)*")
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|commentlist|consent|contentinfo|cookies?|disqus|discussion|footer|"
-    r"gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|respond|"
-    r"search|share|sharing|sidebar|signup|site-?header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-]|\d)", re.I)
+    _PLACE + r"(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|complementary|consent|contentinfo|cookies?|footer|gdpr|masthead|menu|"
+    r"modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|promotion|related|search|share|sharing|sidebar|signup|header|"
+    r"social|sponsor|sponsored|subscribe|toolbar|widget)" + _PART, re.I)
+COMMENTS = re.compile(_PLACE + r"(?:comments?|comment-?list|disqus|replies|respond|reader-comments)" + _PART, re.I)
+# Containers nested deeper than this count as part of the last one.
+MOST_NESTED = 60
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Unlinked characters from which a block is prose, and not a label or a date.
 LEAST_PROSE = 80
+# Hosts whose paths are sent to every task (some 100 bytes each), and the tasks that share a host's pages beyond that.
+MOST_BROADCAST = 200_000
+HOST_PARTS = 64
 _CLOSES_PARAGRAPH = frozenset("""
 address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul
 """.split())
 _CLOSES_ITSELF = frozenset("li dt dd tr td th option".split())
 
 
-# A comment, a raw element with all it holds, a declaration, or a tag; an unclosed one of the first two runs to the end.
+# A comment, a raw element with all it holds, a declaration, or a tag.  What is not closed runs to the end, a tag only to
+# the next one.  Nothing is read twice, so that broken pages take no longer than others.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|(?=<)|\Z)""", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN_ATTRIBUTE = re.compile(r"\shidden(?=[\s=/]|$)|display\s*:\s*none", re.I)
 
 
 @functools.lru_cache(1 << 14)
-def describe_tag(tag: str, attributes: str) -> tuple[bool, str]:
-    """Whether an element with these attributes is hidden or page furniture, and its label in a path."""
+def describe_tag(tag: str, attributes: str) -> tuple[bool, str, str]:
+    """Whether an element is hidden, what its names suggest ("furniture", "comments" or nothing), and its label in a path."""
     names = {k.lower(): a or b or c for k, a, b, c in reversed(_NAMES.findall(attributes))}
-    furniture = tag not in ("html", "body", "article", "main") and FURNITURE.search(" ".join(names.values()))
-    hidden = tag in HIDDEN or bool(furniture) or bool(_HIDDEN_ATTRIBUTE.search(attributes))
-    return hidden, re.sub(r"\d+", "#", ".".join([tag, *sorted(names.get("class", "").split())]))
+    words = [] if tag in ("html", "body", "article", "main") else " ".join(names.values()).split()
+    suggests = "comments" if any(map(COMMENTS.fullmatch, words)) else "furniture" if any(map(FURNITURE.fullmatch, words)) else ""
+    hidden = tag in HIDDEN or bool(_HIDDEN_ATTRIBUTE.search(attributes))
+    return hidden, suggests, re.sub(r"\d+", "#", ".".join([tag, *sorted(names.get("class", "").split())]))
 
 
 def read_blocks(page: str) -> list[tuple[str, str, int, bool]]:
     """``(text, container path, characters within links, whether a heading)`` of each visible block in page order.
 
     Character references are decoded and white space in a block becomes one blank.
+    Elements whose names suggest page furniture are left out, unless they hold the
+    page's ``main`` or ``h1`` element, or no article would remain without them.
     """
-    blocks: list[tuple[str, str, int, bool]] = []
-    opened: list[tuple[str, str, bool]] = []  # tag, container path, whether its contents are hidden
+    blocks: list[tuple[tuple[str, str, int, bool], tuple[int, ...]]] = []
+    opened: list[tuple[str, str, bool, tuple[int, ...], int]] = []  # tag, container path, hidden, suspects around it, containers around it
+    inside: Counter[str] = Counter()      # open elements by tag
+    kinds: list[str] = []                 # what the names of each suspect suggest
+    cleared: set[int] = set()             # suspects that are no furniture
     pieces: list[str] = []
-    path, hidden, block_path, linked, in_link, done = "", False, "", 0, 0, 0
+    path, hidden, suspects, depth, block_path, linked, done = "", False, (), 0, "", 0, 0
 
     def end_block():
         nonlocal linked
         if pieces:
             if text := " ".join(html.unescape("".join(pieces)).split()):
-                blocks.append((text, block_path, linked, any(t in HEADINGS for t, _, _ in opened)))
+                blocks.append(((text, block_path, linked, any(inside[h] for h in HEADINGS)), suspects))
             pieces.clear()
         linked = 0
 
     def close_to(tag: str):
-        nonlocal path, hidden, in_link
+        nonlocal path, hidden, suspects, depth
         while opened:
             last = opened.pop()[0]
-            in_link -= last == "a"
+            inside[last] -= 1
             if last == tag:
                 break
-        _, path, hidden = opened[-1] if opened else ("", "", False)
+        _, path, hidden, suspects, depth = opened[-1] if opened else ("", "", False, (), 0)
 
     for found in _MARKUP.finditer(page):
         if found.start() > done and not hidden:
             if not pieces:
                 block_path = path
             pieces.append(page[done: found.start()])
-            linked += (found.start() - done) * (in_link > 0)
+            linked += (found.start() - done) * (inside["a"] > 0)
         done = found.end()
         if not found[3]:
             continue
@@ -104,28 +124,56 @@ def read_blocks(page: str) -> list[tuple[str, str, int, bool]]:
         elif tag == "br" and pieces:
             pieces.append(" ")
         if found[2]:
-            if any(t == tag for t, _, _ in opened):
+            if inside[tag]:
                 close_to(tag)
             continue
         if tag in VOID:
             continue
-        if tag in _CLOSES_PARAGRAPH and any(t == "p" for t, _, _ in opened):
+        if tag in _CLOSES_PARAGRAPH and inside["p"]:
             close_to("p")
         elif tag in _CLOSES_ITSELF and opened and opened[-1][0] == tag:
             close_to(tag)
-        own_hidden, label = describe_tag(tag, found[4])
-        if tag == "header" and not any(t in ("article", "main") for t, _, _ in opened):
-            own_hidden = True
-        hidden = hidden or own_hidden
-        if tag in CONTAINERS:
-            path = f"{path}>{label}" if path else label
-        in_link += tag == "a"
-        opened.append((tag, path, hidden))
+        own_hidden, suggests, label = describe_tag(tag, found[4])
+        hidden = hidden or own_hidden or (tag == "header" and not (inside["article"] or inside["main"]))
+        if suggests and not hidden and len(suspects) < MOST_NESTED:
+            if tag in INLINE:
+                end_block()
+            suspects += (len(kinds),)
+            kinds.append(suggests)
+        if tag in ("h1", "main") and not hidden:
+            cleared.update(suspects)
+        if tag in CONTAINERS and depth < MOST_NESTED:
+            path, depth = f"{path}>{label}" if path else label, depth + 1
+        inside[tag] += 1
+        opened.append((tag, path, hidden, suspects, depth))
     if not hidden and done < len(page):
         block_path = block_path if pieces else path
         pieces.append(page[done:])
     end_block()
-    return blocks
+    return _without_furniture(blocks, kinds, cleared)
+
+
+def _without_furniture(blocks: list[tuple[tuple, tuple[int, ...]]], kinds: list[str], cleared: set[int]) -> list[tuple[str, str, int, bool]]:
+    """The blocks outside suspects.
+
+    Where these have neither prose nor a heading, those suspects count as the article
+    that hold most prose, if it is more than one block and not among comments.
+    """
+    left = [block for block, suspects in blocks if cleared.issuperset(suspects)]
+    if any(is_prose(block) or block[3] for block in left):
+        return left
+    prose, number = Counter(), Counter()
+    for block, suspects in blocks:
+        if is_prose(block) and not any(kinds[s] == "comments" and s not in cleared for s in suspects):
+            prose[suspects] += len(block[0])
+            number[suspects] += 1
+    most = max(prose, key=prose.get, default=())
+    cleared = cleared.union(most) if number[most] > 1 else cleared
+    return [block for block, suspects in blocks if cleared.issuperset(suspects)]
+
+
+def is_prose(block: tuple[str, str, int, bool]) -> bool:
+    return len(block[0]) - 2 * block[2] >= LEAST_PROSE
 
 
 def within(path: str, container: str) -> bool:
@@ -157,7 +205,8 @@ def widened(blocks: list[tuple[str, str, int, bool]], container: str) -> str:
     outer = container
     while outer := outer.rpartition(">")[0]:
         added = [block for block in blocks if within(block[1], outer) and not within(block[1], container)]
-        content = sum(len(text) for text, _, linked, heading in added if heading or len(text) - 2 * linked >= LEAST_PROSE)
+        content = sum(len(text) for text, *_, heading in added if heading)
+        content += sum(len(block[0]) for block in added if is_prose(block) and not block[3])
         if 2 * content < sum(len(text) for text, *_ in added):
             break
         if added:
@@ -192,6 +241,19 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     return counts.join(most, ["host", "count"]).groupBy("host").agg(F.min("container").alias("container"))
 
 
+def with_containers(pages: DataFrame, paths: DataFrame, most_broadcast: int = MOST_BROADCAST) -> DataFrame:
+    """Pages with the ``container`` of their ``host``, where it has one.
+
+    Up to ``most_broadcast`` hosts are sent to every task, so that pages stay where they
+    are.  With more hosts, the pages of each are dealt over several tasks.
+    """
+    if paths.count() <= most_broadcast:
+        return pages.join(F.broadcast(paths), "host", "left")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part")
+    dealt = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+    return dealt.join(paths.select("*", parts), ["host", "part"], "left")
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text``: the main text of every whole page.
 
@@ -201,7 +263,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    matched = rows.join(winning_paths(rows), "host", "left").select("page_id", "url", "html", "container")
+    work = new_work_dir(pages.sparkSession, "page-paths")
+    winning_paths(rows).write.parquet(f"{work}/paths")
+    matched = with_containers(rows, pages.sparkSession.read.parquet(f"{work}/paths")).select("page_id", "url", "html", "container")
 
     def make():
         def extract(columns: dict) -> dict:
