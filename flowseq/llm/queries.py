@@ -59,8 +59,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from labels of three fourths of them."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     learned = documents.filter(~held_out())
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    classifier = toxicity.learn_toxicity(learned.join(labels, "doc_id"), language_id.learn_profiles(learned))
+    classifier = toxicity.learn_toxicity(learned, read_table(spark, folder, "labels"), language_id.learn_profiles(learned))
     scores = toxicity.score_toxicity(documents, classifier)
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 

@@ -184,7 +184,10 @@ def test_languages_and_toxicity(spark):
     assert sum(found[i]["lang_pred"] == langs[160 + i] for i in range(80)) >= 76
     assert [found[i]["lang_pred"] for i in (80, 81, 82)] == ["und"] * 3
     assert language_id.keep_identified(docs(spark, ["12", None, "word"]), profiles).count() == 1
-    model = toxicity.train(texts[:160], labels[:160], profiles)
+    known = docs(spark, texts[:160] + texts[:1] * 50 + [None])
+    marks = spark.createDataFrame([(i, labels[i % 160] if i < 160 else labels[0]) for i in range(211)] + [(1, None), (900, 1)], "doc_id long, toxic int")
+    assert sorted((r["text"], r["toxic"]) for r in toxicity.pick_examples(known, marks, 1000).collect()) == sorted(set(zip(texts[:160], labels)))
+    model = toxicity.learn_toxicity(known, marks, profiles)
     scored = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(docs(spark, texts[160:] + [None, ""]), model).collect()}
     assert sum(scored[i] == labels[160 + i] for i in range(80)) >= 76 and scored[80] == scored[81] == 0
 
