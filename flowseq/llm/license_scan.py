@@ -27,6 +27,8 @@ LEAST_COSINE = 0.7
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([._-].*)?$"
 # Directories' licences are sent to every executor up to this many, some 20 MB.
 BROADCAST_DIRECTORIES = 200_000
+# Stretches of files that may be notices are sent to every executor up to this many, some 50 MB.
+BROADCAST_STRETCHES = 1_000_000
 # The licence expression of an SPDX tag.
 SPDX_TAG = r"SPDX-License-Identifier:[ \t]*(\(*\w(?:[\w.:-]*[\w+])?\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*\w(?:[\w.:-]*[\w+])?\)*)*)"
 # A notice lies where at least one in this many of its distinctive word pairs are in place.
@@ -154,8 +156,11 @@ def find_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, lea
             .filter(F.col("hits") >= F.col("least_hits")))
     hits.groupBy("file", "notice").agg(F.max_by("shift", F.struct("hits", -F.col("shift"))).alias("shift")).write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")
+    few = stretches.count() <= BROADCAST_STRETCHES
+    stretches = stretches.join(about.select("notice", "length"), "notice")
+    stretches = F.broadcast(stretches) if few else stretches   # leaves the files' words where they are
     start, end = F.greatest("shift", F.lit(0)), F.greatest(F.col("shift") + F.col("length"), F.lit(0))
-    words = (stretches.join(about.select("notice", "length"), "notice").join(likely.select("file", "words"), "file")
+    words = (stretches.join(likely.select("file", "words"), "file")
              .select("file", "notice", F.explode(F.slice("words", start + 1, F.greatest(end - start, F.lit(0)))).alias("word")).filter(~F.col("word").isin("", *ANCHORS))
              .groupBy("file", "notice", "word").count().join(terms, "word", "left").join(values, ["word", "notice"], "left")
              .withColumn("own", F.col("count") * F.coalesce("weight", F.lit(unseen))))
