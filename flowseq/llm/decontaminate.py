@@ -10,12 +10,16 @@ little.  Two steps turn containment into something that minhashes can find:
   containment, and ``HASHES`` minhashes find it.  A reduced document that is larger
   than that holds parts of several items, and its shingles are looked up one by one.
 
+* Size classes are part of the keys on which documents and items meet, and single
+  shingles are looked up only among each item's rarest.  A passage that many texts
+  share, such as a common opening, therefore brings few of them together.
+
 Every candidate is confirmed by exact shingle containment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowseq.llm.shingle_columns import shingle_hashes, word_hashes
@@ -37,8 +41,17 @@ def _minhashes(prefix: str) -> list[F.Column]:
     return [F.min(F.xxhash64("shingle", F.lit(k))).alias(f"{prefix}{k}") for k in range(HASHES)]
 
 
-def _keys(prefix: str) -> F.Column:
-    return F.explode(F.array(*[F.xxhash64(F.lit(k), F.col(f"{prefix}{k}")) for k in range(HASHES)])).alias("key")
+def _keys(prefix: str, size_class: F.Column) -> F.Column:
+    return F.explode(F.array(*[F.xxhash64(F.lit(k), F.col(f"{prefix}{k}"), size_class) for k in range(HASHES)])).alias("key")
+
+
+def _rarest(items: DataFrame, held: DataFrame) -> DataFrame:
+    """So many of each item's shingles, rarest in documents first, that every leak holds one."""
+    in_documents = held.groupBy("shingle").agg(F.count("doc_id").alias("times"))
+    order = Window.partitionBy("item_id").orderBy("times", "shingle")
+    most_missing = F.col("n_item") - F.ceil(F.col("n_item") * CONTAINMENT - 1e-9)
+    return (items.join(in_documents, "shingle", "left").withColumn("place", F.row_number().over(order))
+            .filter(F.col("place") <= most_missing + 1).drop("place", "times"))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -72,11 +85,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_sets = item_sets.withColumn("class", _size_class("n_item"))
     fits = F.col("n_doc") >= F.lit(CONTAINMENT) * F.col("n_item")
 
-    item_keys = item_sets.select("item_id", "n_item", F.col("class").alias("item_class"), _keys("m"))
-    by_minhash = (doc_sets.select("doc_id", "n_doc", "class", _keys("m")).join(item_keys, "key")
-                  .filter(fits & (F.col("class") <= F.col("item_class"))))
+    # A document with three fourths of an item's shingles, but none of a larger class, is at most one class below.
+    item_classes = item_sets.select("*", F.explode(F.array("class", F.col("class") - 1)).alias("doc_class"))
+    item_keys = item_classes.select("item_id", "n_item", _keys("m", F.col("doc_class")))
+    by_minhash = doc_sets.select("doc_id", "n_doc", _keys("m", F.col("class"))).join(item_keys, "key").filter(fits)
     items_sized = items.join(item_sets.select("item_id", "n_item", F.col("class").alias("item_class")), "item_id")
-    by_shingle = (held.join(doc_sets.select("doc_id", "n_doc", "class"), "doc_id").join(items_sized, "shingle")
+    by_shingle = (held.join(doc_sets.select("doc_id", "n_doc", "class"), "doc_id").join(_rarest(items_sized, held), "shingle")
                   .filter(fits & (F.col("class") > F.col("item_class"))))
     pair = ["doc_id", "item_id", "n_item"]
     candidates = by_minhash.select(*pair).union(by_shingle.select(*pair)).distinct()
