@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 
 # N-grams of one to three characters, hashed to this many codes.
 CODES = 1 << 16
-_IS_LETTER = np.array([chr(i).isalpha() for i in range(1 << 16)])
+_IS_LETTER = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
@@ -33,7 +33,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     Case is ignored, and each run of other characters counts as one word border.
     """
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    points = np.where(_IS_LETTER[np.minimum(points, CODES - 1)], points, 0)
+    points = np.where(_IS_LETTER[points], points, 0)
     if not points.any():
         return None
     points = np.concatenate([[np.uint32(0)], points, [np.uint32(0)]]).astype(np.uint32)
