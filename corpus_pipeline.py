@@ -1,8 +1,7 @@
 """Prepares a text corpus for training, one operator after another.
 
 Every stage takes ``(spark, docs, folder)``, where the folder holds the tables, and
-returns the rows it keeps with the columns of ``docs``; the last returns token
-digests.  :func:`run` writes each stage's result before the next one reads it.
+returns the rows it keeps with the columns of ``docs``; the last returns token ids.  :func:`run` writes each stage's result before the next one reads it.
 """
 
 from __future__ import annotations
@@ -21,8 +20,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and documents of which nothing is left."""
-    return line_dedup.remove_repeated_lines(docs)
+    """Remove lines that repeat earlier ones.
+
+    Documents that would lose more than half stay whole: most are copies, which the
+    next stage removes, and of which only scraps would be left otherwise.
+    """
+    return line_dedup.remove_repeated_lines(docs, least_left=0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +40,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts to token ids and check that they decode to the same bytes."""
-    return byte_bpe.round_trip(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return byte_bpe.round_trip(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), with_ids=True)
 
 
 STAGES = [

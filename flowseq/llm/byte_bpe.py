@@ -140,13 +140,13 @@ def encode_documents(documents: DataFrame, ranks_path: str, pattern: str = SPLIT
     return map_columns(documents.select("doc_id", "text"), "doc_id long, ids array<long>", make)
 
 
-def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, with_ids: bool = False) -> DataFrame:
     """Encode every text, decode the ids again and return digests of both.
 
     One row per input row: ``doc_id``, ``n_tokens``, ``ids_sha256`` (ids as
     little-endian unsigned 32-bit integers), ``decoded_sha256`` and
-    ``restored``, whether the decoded bytes equal the text's.  A null text
-    counts as empty.
+    ``restored``, whether the decoded bytes equal the text's.  ``with_ids`` adds the
+    token ids themselves as ``ids``.  A null text counts as empty.
     """
     version, ranks = _ship(documents.sparkSession, ranks_path)
 
@@ -154,7 +154,7 @@ def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTE
         codec = _codec(version, ranks, pattern)
 
         def digests(columns: dict) -> dict:
-            out = {"doc_id": columns["doc_id"], "n_tokens": [], "ids_sha256": [], "decoded_sha256": [], "restored": []}
+            out = {"doc_id": columns["doc_id"], "n_tokens": [], "ids_sha256": [], "decoded_sha256": [], "restored": [], "ids": []}
             for text in columns["text"]:
                 ids = codec.encode(text or "")
                 decoded = codec.decode(ids)
@@ -162,9 +162,11 @@ def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTE
                 out["ids_sha256"].append(hashlib.sha256(ids.tobytes()).hexdigest())
                 out["decoded_sha256"].append(hashlib.sha256(decoded).hexdigest())
                 out["restored"].append(decoded == (text or "").encode())
+                if with_ids:
+                    out["ids"].append(ids)
             return out
 
         return digests
 
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, restored boolean"
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, restored boolean" + (", ids array<long>" if with_ids else "")
     return map_columns(documents.select(F.col("doc_id").cast("long"), "text"), schema, make)

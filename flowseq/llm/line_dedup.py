@@ -153,12 +153,16 @@ def _kept_by_key(documents: DataFrame, key: str) -> DataFrame:
     return kept_lines(documents.select(F.col(key).alias("doc_id"), "text")).withColumnRenamed("doc_id", key)
 
 
-def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, least_left: float = 0.0) -> DataFrame:
     """The documents without repeated and blank lines, with all their columns.
 
     ``n_chars``, where there is such a column, is set to the new length.  A document
     whose every line repeats earlier ones goes; one whose text is null or blank
     stays as it is.  Documents without an id come after all others.
+
+    A document of which less than the share ``least_left`` of its characters would be
+    left stays whole instead.  It is a copy of others rather than a text with repeated
+    lines, and near-duplicate removal can only tell so from its whole text.
     """
     columns, schema = documents.columns, documents.schema
     documents, key = _with_keys(documents)
@@ -166,8 +170,10 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     text = F.concat_ws("\n", F.transform(_STAYING, lambda i: F.get(lines, i)))
     blank = ~F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
     staying = _kept_by_key(documents, key).withColumnRenamed("kept", _STAYING)
-    joined = documents.join(staying, key, "left").filter(F.col(_STAYING).isNotNull() | blank)
-    result = joined.withColumn("text", F.when(blank, F.col("text")).otherwise(text))
+    left = F.coalesce(F.char_length(text), F.lit(0))
+    whole = blank | (left < F.lit(least_left) * F.char_length("text"))
+    joined = documents.join(staying, key, "left").filter(F.col(_STAYING).isNotNull() | whole)
+    result = joined.withColumn("text", F.when(whole, F.col("text")).otherwise(text))
     if "n_chars" in columns:
         result = result.withColumn("n_chars", F.char_length("text").cast(schema["n_chars"].dataType))
     return result.select(columns)
