@@ -105,11 +105,10 @@ def run_features(spark: SparkSession, cleaned: DataFrame, source_paths: DataFram
                          ledger_ops.read_or_empty(spark, f"{base}/vectors", VECTOR_SCHEMA))
 
 
-def dataset_keys(rows: DataFrame, share: float = splits.VAL_SHARE, seed: int = splits.SEED) -> DataFrame:
+def dataset_keys(keys: DataFrame, share: float = splits.VAL_SHARE, seed: int = splits.SEED) -> DataFrame:
     """Window keys of the whole dataset with ``split``, ``origin`` and the
     per-split ``ord``: base windows in merged order first, then added windows
     in draw order (top-up by class and seeded hash, blocks by anchor draw)."""
-    keys = windows.window_keys(rows)
     split = splits.tail_split(windows.merge_sequences(keys), share)
     moved = splits.apply_top_up(split, splits.top_up_plan(split), seed=seed)
     train = moved.where((F.col("split") == "train") & (F.col("origin") == "base"))
@@ -128,6 +127,19 @@ def dataset_keys(rows: DataFrame, share: float = splits.VAL_SHARE, seed: int = s
     return numbered.drop("_g", "_k1", "_k2", "_k3")
 
 
+def write_dataset(keys: DataFrame, stored: DataFrame, base: str, dataset_id: str) -> None:
+    """Split and rebalance the windows ``keys`` and write them, with their contents from
+    ``stored``, as one dataset below ``base``; other datasets there stay."""
+    chosen = dataset_keys(keys)
+    dataset = chosen.join(stored.select("source", "window_id", "sequence"), ["source", "window_id"])
+    (dataset.select(F.lit(dataset_id).alias("dataset_id"), "split", "ord", "origin", "source", "window_id",
+                    F.col("label").cast("int"), "sequence")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dataset_id", "split").parquet(f"{base}/datasets"))
+    chosen.groupBy("split", "label").agg(F.count(F.lit(1)).alias("windows")).write.mode("overwrite").parquet(
+        f"{base}/label_counts")
+
+
 def run_dataset(spark: SparkSession, features: DataFrame, ledger_path: str, out_dir: str,
                 dataset_id: str | None = None, stage: str = "sequences", source_paths: DataFrame | None = None) -> str:
     """Build and write one stamped dataset; returns its folder.
@@ -147,14 +159,7 @@ def run_dataset(spark: SparkSession, features: DataFrame, ledger_path: str, out_
     seqs.sortWithinPartitions("source", "window_id").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("source").parquet(f"{base}/sequences")
     stored = spark.read.parquet(f"{base}/sequences")
-    keys = dataset_keys(features.select("source", "pos", "label"))
-    dataset = keys.join(stored.select("source", "window_id", "sequence"), ["source", "window_id"])
-    (dataset.select(F.lit(stamp).alias("dataset_id"), "split", "ord", "origin", "source", "window_id",
-                    F.col("label").cast("int"), "sequence")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset_id", "split").parquet(f"{base}/datasets"))
-    keys.groupBy("split", "label").agg(F.count(F.lit(1)).alias("windows")).write.mode("overwrite").parquet(
-        f"{base}/label_counts")
+    write_dataset(windows.window_keys(features), stored, base, stamp)
     built = features.select("source").distinct()
     paths = built.select(F.col("source").alias("path")) if source_paths is None else source_paths.join(built, "source", "left_semi")
     ledger_ops.append_ledger_rows(paths, ledger_path, stage)

@@ -305,7 +305,7 @@ def train_classifier(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "training")
     rows = read_table(spark, root, FLOW_FEATURES).select("source", "pos", "features", "label")
     windows.interpolate_gaps(rows).write.parquet(f"{work}/rows")
-    dataset_keys(rows).write.parquet(f"{work}/keys")
+    dataset_keys(windows.window_keys(rows)).write.parquet(f"{work}/keys")
     start = _start(spark, root)
     data = store_training_set(spark.read.parquet(f"{work}/rows"), spark.read.parquet(f"{work}/keys"), start["fc.bias"].size, f"{work}/blocks")
     for _ in train("features", data, start, work):
