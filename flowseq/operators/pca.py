@@ -61,15 +61,13 @@ def gram_statistics(fit_rows: DataFrame, vec: str = "z") -> DataFrame:
     """Per source: row count, sum of vectors and flattened sum of outer
     products, from per-partition partial sums."""
     partial = fit_rows.select("source", F.col(vec).alias("z")).mapInPandas(_partials, PARTIAL_SCHEMA)
-    flat = partial.select("source", "n", F.posexplode("s1").alias("i", "v"), F.lit("s1").alias("kind")).unionByName(
-        partial.select("source", "n", F.posexplode("s2").alias("i", "v"), F.lit("s2").alias("kind")))
-    summed = flat.groupBy("source", "kind", "i").agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
-    packed = summed.groupBy("source").agg(
-        F.max(F.when(F.col("kind") == "s1", F.col("n"))).alias("n"),
-        F.array_sort(F.collect_list(F.when(F.col("kind") == "s1", F.struct("i", "v")))).alias("s1"),
-        F.array_sort(F.collect_list(F.when(F.col("kind") == "s2", F.struct("i", "v")))).alias("s2"))
-    return packed.select("source", "n", F.transform("s1", lambda s: s["v"]).alias("s1"),
-                         F.transform("s2", lambda s: s["v"]).alias("s2"))
+    # Both sums go through one aggregate, so that the rows are read once.
+    entries = partial.select("source", "n", F.size("s1").alias("d"), F.posexplode(F.concat("s1", "s2")).alias("i", "v"))
+    summed = entries.groupBy("source", "d", "i").agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
+    packed = summed.groupBy("source", "d").agg(F.max("n").alias("n"), F.array_sort(F.collect_list(F.struct("i", "v"))).alias("s"))
+    values = F.transform("s", lambda s: s["v"])
+    return packed.select("source", "n", F.slice(values, F.lit(1), F.col("d")).alias("s1"),
+                         F.slice(values, F.col("d") + 1, F.col("d") * F.col("d")).alias("s2"))
 
 
 def _solve(components: int):
@@ -99,20 +97,22 @@ def _solve(components: int):
     return solve
 
 
-def pca_fit(fit_rows: DataFrame, vec: str = "z", components: int = COMPONENTS) -> DataFrame:
+def solve_axes(stats: DataFrame, components: int = COMPONENTS) -> DataFrame:
     """Per source and component (largest variance first): eigenvalue of the
     covariance (divisor n - 1), its share of the eigenvalue sum, and the unit
-    axis signed so its largest-magnitude entry is positive."""
-    stats = gram_statistics(fit_rows, vec)
+    axis signed so its largest-magnitude entry is positive.  ``stats`` come from
+    :func:`gram_statistics`."""
     return stats.groupBy("source").applyInPandas(_solve(components), AXES_SCHEMA)
 
 
-def fit_means(fit_rows: DataFrame, vec: str = "z") -> DataFrame:
-    """Per source, the mean vector of the fit rows."""
-    stats = (fit_rows.select("source", F.posexplode(vec).alias("dim", "v"))
-             .groupBy("source", "dim").agg(F.avg("v").alias("m")))
-    packed = stats.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("dim", "m"))).alias("p"))
-    return packed.select("source", F.transform("p", lambda s: s["m"]).alias("center"))
+def pca_fit(fit_rows: DataFrame, vec: str = "z", components: int = COMPONENTS) -> DataFrame:
+    """The principal axes of each source's vectors; see :func:`solve_axes`."""
+    return solve_axes(gram_statistics(fit_rows, vec), components)
+
+
+def centers(stats: DataFrame) -> DataFrame:
+    """Per source, the mean vector of the fit rows, from :func:`gram_statistics`."""
+    return stats.select("source", F.transform("s1", lambda v: v / F.col("n")).alias("center"))
 
 
 def pack_axes(axes: DataFrame) -> DataFrame:

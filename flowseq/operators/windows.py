@@ -138,3 +138,9 @@ def interpolate_gaps(rows: DataFrame, features: str = "features", dims: int | No
                  .when(nxt.isNotNull(), nxt["v"]))
         filled.append(value.cast("float"))
     return joined.select(*[F.array(*filled).alias(features) if c == features else F.col(c) for c in rows.columns])
+
+
+def without_gaps(rows: DataFrame, features: str = "features") -> DataFrame:
+    """The rows with gaps interpolated, or as they are when no element is NaN."""
+    gaps = rows.where(F.exists(features, lambda v: F.isnan(v)))
+    return rows if gaps.isEmpty() else interpolate_gaps(rows, features)

@@ -154,7 +154,7 @@ def pca_fit(spark: SparkSession, root: str, components: int = pca.COMPONENTS) ->
 def pca_project(spark: SparkSession, root: str, components: int = pca.COMPONENTS, whiten: bool = False) -> DataFrame:
     """Standardised vectors projected on their source's principal axes."""
     z = _standardised(spark, root)
-    axes = pca.pca_fit(z, "z", components)
-    projected = pca.pca_project(z, axes, pca.fit_means(z, "z"), "z", whiten=whiten)
+    stats = pca.gram_statistics(z, "z")
+    projected = pca.pca_project(z, pca.solve_axes(stats, components), pca.centers(stats), "z", whiten=whiten)
     return projected.select("source", "pos", F.transform("projected", lambda v: v.cast("float")).alias("projected"),
                             "label")

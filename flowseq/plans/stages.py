@@ -52,14 +52,22 @@ def feature_vectors(cleaned: DataFrame) -> DataFrame:
     return joined.select("source", "pos", "label", kept.alias("features")).withColumn("dims", F.size("features"))
 
 
-def engineer(vectors: DataFrame, components: int = COMPONENTS):
+def engineer(vectors: DataFrame, work: str, components: int = COMPONENTS):
     """Standardise per source over all its rows, then project on the leading
-    principal axes.  Returns (projected rows, scaler parameters, axes)."""
-    rows = scaling.vectors(vectors)
-    params = scaling.fit_standard(rows)
+    principal axes.  Returns (projected rows, scaler parameters, axes).
+
+    Each step's result is written below ``work``, so that the next steps do not repeat it.
+    """
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{work}/{name}")
+        return frame.sparkSession.read.schema(frame.schema).parquet(f"{work}/{name}")
+
+    rows = stored(scaling.vectors(vectors).select("source", "pos", "label", "x"), "assembled")
+    params = stored(scaling.fit_standard(rows), "scales")
     z = scaling.apply_standard(rows, params, out="z")
-    axes = pca.pca_fit(z, "z", components)
-    centers = pca.fit_means(z, "z")
+    stats = stored(pca.gram_statistics(z, "z"), "sums")
+    axes = stored(pca.solve_axes(stats, components), "solved")
+    centers = pca.centers(stats)
     projected = pca.pca_project(z, axes, centers, "z")
     out = projected.select("source", "pos", F.transform("projected", lambda v: v.cast("float")).alias("features"),
                            F.col("label").cast("int"))
@@ -88,7 +96,7 @@ def run_features(spark: SparkSession, cleaned: DataFrame, source_paths: DataFram
 
     def write(sources: list[str]) -> None:
         chosen = F.broadcast(spark.createDataFrame([(s,) for s in sources], "source string"))
-        projected, params, axes = engineer(vectors.join(chosen, "source", "left_semi"), components)
+        projected, params, axes = engineer(vectors.join(chosen, "source", "left_semi"), f"{base}/fitted", components)
         shard = ((F.col("pos") / shard_rows).cast("long") + 1).cast("int")
         for frame, name, parts in ((params, "scaler", ["source"]), (axes, "axes", ["source"]),
                                    (projected.withColumn("shard", shard).sortWithinPartitions("source", "pos"), "vectors", ["source", "shard"])):
@@ -152,7 +160,7 @@ def run_dataset(spark: SparkSession, features: DataFrame, ledger_path: str, out_
     base = out_dir.rstrip("/")
     stamp = dataset_id or dt.datetime.now(dt.timezone.utc).strftime("%m%d%H%M")
     # Interpolation is a wide plan; store its result once and build on that.
-    windows.interpolate_gaps(features.select("source", "pos", "features", "label")).write.mode(
+    windows.without_gaps(features.select("source", "pos", "features", "label")).write.mode(
         "overwrite").parquet(f"{base}/interpolated")
     rows = spark.read.parquet(f"{base}/interpolated")
     seqs = windows.sliding_sequences(rows)

@@ -54,7 +54,7 @@ def store_windows(spark: SparkSession, vectors: DataFrame, source_paths: DataFra
     def write(sources: list[str]) -> None:
         chosen = F.broadcast(spark.createDataFrame([(s,) for s in sources], "source string"))
         rows = vectors.join(chosen, "source", "left_semi").select("source", "pos", "features", "label")
-        (windows.sliding_sequences(windows.interpolate_gaps(rows)).sortWithinPartitions("source", "window_id")
+        (windows.sliding_sequences(windows.without_gaps(rows)).sortWithinPartitions("source", "window_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(f"{out_dir}/sequences"))
 
     status = with_failures(files, run_isolated(pending, write), "stored")
