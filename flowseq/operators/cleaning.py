@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowseq.functions.columns import finite_or_null, float_or_zero, is_missing_number
 from flowseq.functions.time import epoch_seconds
-from flowseq.operators import ordering
+from flowseq.operators import ordering, quantiles
 from flowseq.operators.profiling import numeric_columns, string_columns, unpivot_stats
 
 RATE_COLUMNS = ("flow_bytes_s", "flow_pkts_s", "fwd_pkts_s", "bwd_pkts_s")
@@ -30,14 +30,21 @@ def nonfinite_to_null(df: DataFrame, columns=RATE_COLUMNS) -> DataFrame:
 def _numeric_fill(c: str, strategy: str, accuracy: int | None):
     v = finite_or_null(c).cast("double")
     if strategy == "median":
-        if accuracy:
-            return F.percentile_approx(v, 0.5, accuracy)
-        return F.median(v)
+        return F.percentile_approx(v, 0.5, accuracy)
     if strategy == "mean":
         return F.avg(v)
     return F.when(F.count(v) > 0, F.lit(0.0))
 
 
+def exact_medians(flows: DataFrame, columns: list[str]) -> DataFrame:
+    """``source, column_name, fill_value``: each column's exact median over its finite values."""
+    values = {c: finite_or_null(c).cast("double") for c in columns}
+    wide = flows.groupBy("source").agg(*[quantiles.quantile_ranges(v, (0.5,)).alias(f"r__{c}") for c, v in values.items()])
+    cells = flows.select("source", F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), v.alias("value")) for c, v in values.items()])))
+    found = quantiles.exact_quantiles(cells.where(F.col("value").isNotNull()), unpivot_stats(wide, columns, {"sketch": "r"}), ["source", "column_name"])
+    return found.select("source", "column_name", F.col("quantile").alias("fill_value"))
+
+
 def numeric_fill_values(flows: DataFrame, header_cols: DataFrame, strategy: str = "median",
                         accuracy: int | None = None, by: str = "source") -> DataFrame:
     """Per source and numeric header column: the fill value and how many
@@ -49,12 +56,14 @@ def numeric_fill_values(flows: DataFrame, header_cols: DataFrame, strategy: str
     """
     used = strategy if strategy in NUMERIC_STRATEGIES else "zero"
     cols = numeric_columns(flows)
-    aggs = []
-    for c in cols:
-        aggs.append(_numeric_fill(c, used, accuracy).cast("double").alias(f"v__{c}"))
-        aggs.append(F.count_if(is_missing_number(c)).alias(f"n__{c}"))
+    exact = used == "median" and not accuracy
+    aggs = [F.count_if(is_missing_number(c)).alias(f"n__{c}") for c in cols]
+    if not exact:
+        aggs += [_numeric_fill(c, used, accuracy).cast("double").alias(f"v__{c}") for c in cols]
     wide = flows.groupBy(F.col(by).alias("source")).agg(*aggs)
-    long = unpivot_stats(wide, cols, {"fill_value": "v", "filled": "n"})
+    long = unpivot_stats(wide, cols, {"filled": "n"} if exact else {"fill_value": "v", "filled": "n"})
+    if exact:
+        long = long.join(exact_medians(flows.withColumn("source", F.col(by)), cols), ["source", "column_name"], "left")
     header = header_cols.select("source", "column_name").distinct()
     return (long.join(header, ["source", "column_name"], "left_semi")
             .select("source", "column_name", F.lit(strategy).alias("strategy"), "fill_value", "filled"))

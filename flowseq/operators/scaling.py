@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowseq.functions.columns import nan_to_zero
+from flowseq.operators import quantiles
 from flowseq.operators.ordering import dense_position
 from flowseq.operators.splits import seeded_hash
 
@@ -93,9 +94,14 @@ def fit_robust(rows: DataFrame, vec: str = "x", accuracy: int | None = None) ->
     Exact percentiles interpolate linearly at position p(n-1); with
     ``accuracy`` a bounded-memory quantile sketch is used instead.
     """
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = F.percentile_approx("x", probs, accuracy) if accuracy else F.percentile("x", probs)
-    stats = _dims(rows, vec).groupBy("source", "dim").agg(q.alias("q"))
+    probs = (0.25, 0.5, 0.75)
+    dims = _dims(rows, vec)
+    if accuracy:
+        stats = dims.groupBy("source", "dim").agg(F.percentile_approx("x", F.array(*map(F.lit, probs)), accuracy).alias("q"))
+    else:
+        ranges = dims.groupBy("source", "dim").agg(quantiles.quantile_ranges(F.col("x"), probs).alias("sketch"))
+        found = quantiles.exact_quantiles(dims.withColumnRenamed("x", "value"), ranges, ["source", "dim"])
+        stats = found.groupBy("source", "dim").agg(F.transform(F.array_sort(F.collect_list(F.struct("p", "quantile"))), _field("quantile")).alias("q"))
     iqr = F.col("q")[2] - F.col("q")[0]
     stats = stats.select("source", "dim", F.col("q")[1].cast("double").alias("center"),
                          F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).cast("double").alias("range"))

@@ -55,8 +55,9 @@ def source_parameters(flows: DataFrame, header_cols: DataFrame, min_present: flo
     nums = [c for c in numeric_columns(flows) if c in value_cols]
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count_if(is_present(c, types[c])).alias(f"present__{c}") for c in value_cols]
-    aggs += [F.median(finite_or_null(c).cast("double")).alias(f"fill__{c}") for c in nums]
     stats = flows.groupBy("source").agg(*aggs)
+    medians = cleaning.exact_medians(flows, nums).groupBy("source").agg(*[
+        F.max(F.when(F.col("column_name") == c, F.col("fill_value"))).alias(f"fill__{c}") for c in nums])
     header = header_cols.groupBy("source").agg(F.collect_set("column_name").alias("_fs_header"))
     modes = cleaning.categorical_fill_values(flows, header_cols).groupBy("source").agg(*[
         F.max(F.when(F.col("column_name") == c, F.col("fill_value"))).alias(f"fill__{c}")
@@ -64,7 +65,7 @@ def source_parameters(flows: DataFrame, header_cols: DataFrame, min_present: flo
     needed = F.floor(F.lit(float(min_present)) * F.col("rows").cast("double"))
     keep = [(F.array_contains("_fs_header", c) & (F.col(f"present__{c}") >= needed)).alias(f"keep__{c}")
             for c in value_cols]
-    return (stats.join(header, "source").join(modes, "source", "left")
+    return (stats.join(header, "source").join(modes, "source", "left").join(medians, "source", "left")
             .select("source", "rows", *keep, *[f"fill__{c}" for c in nums], *[
                 F.col(f"fill__{c}") for c in string_columns(flows)]))
 
