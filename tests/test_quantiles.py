@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from flowseq.operators import quantiles
+from flowseq.operators import pca, quantiles, scaling
 
 
 def test_quantiles_equal_numpy(spark):
@@ -20,3 +20,30 @@ def test_quantiles_equal_numpy(spark):
     assert set(found) == {(g, p) for g in groups for p in probs}
     for (g, p), q in found.items():
         assert np.isclose(q, np.quantile(groups[g], p), rtol=1e-12, atol=1e-15), (g, p)
+
+
+def test_robust_scaling_equals_numpy(spark):
+    draw = np.random.default_rng(8)
+    x = np.c_[draw.normal(size=(301, 2)), np.full(301, 2.0)]
+    x[5, 0] = np.nan
+    frame = spark.createDataFrame([("a", i, v.tolist()) for i, v in enumerate(x)], "source string, pos long, features array<double>")
+    rows = scaling.vectors(frame)
+    found = {r["pos"]: r["scaled"] for r in scaling.apply_robust(rows, scaling.fit_robust(rows)).collect()}
+    x = np.nan_to_num(x)
+    low, middle, high = np.quantile(x, [0.25, 0.5, 0.75], axis=0)
+    span = np.where(high == low, 1, high - low)
+    assert np.allclose([found[i] for i in range(301)], (x - middle) / span)
+
+
+def test_components_equal_a_whole_decomposition(spark):
+    draw = np.random.default_rng(9)
+    x = {"a": draw.normal(size=(200, 4)) @ draw.normal(size=(4, 4)), "b": draw.normal(size=(50, 3)) + 7}
+    frame = spark.createDataFrame([(s, i, v.tolist()) for s, m in x.items() for i, v in enumerate(m)], "source string, pos long, z array<double>")
+    stats = pca.gram_statistics(frame.repartition(5))
+    found = pca.pca_project(frame, pca.solve_axes(stats, 3), pca.centers(stats)).collect()
+    for s, m in x.items():
+        projected = np.array([r["projected"] for r in sorted((r for r in found if r["source"] == s), key=lambda r: r["pos"])])
+        values, axes = np.linalg.eigh(np.cov(m.T))
+        axes = axes[:, ::-1][:, :3]
+        axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), range(3)])
+        assert np.allclose(projected, (m - m.mean(axis=0)) @ axes)
