@@ -142,5 +142,6 @@ def interpolate_gaps(rows: DataFrame, features: str = "features", dims: int | No
 
 def without_gaps(rows: DataFrame, features: str = "features") -> DataFrame:
     """The rows with gaps interpolated, or as they are when no element is NaN."""
-    gaps = rows.where(F.exists(features, lambda v: F.isnan(v)))
-    return rows if gaps.isEmpty() else interpolate_gaps(rows, features)
+    # Not a filter: Spark would move that below a choice of sources and read the others too.
+    gaps = rows.agg(F.max(F.exists(features, lambda v: F.isnan(v)))).first()[0]
+    return interpolate_gaps(rows, features) if gaps else rows
