@@ -5,7 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from flowseq.operators import packets
+from flowseq.plans import packets as packet_plans
 from flowseq.plans.cleaning import run_cleaning
 from flowseq.sources.tables import FLOW_RECORDS, LABEL_CATALOG, SOURCE_FILES, read_table
 from flowseq.streaming import queries
@@ -69,3 +72,20 @@ def test_streamed_cleaning_equals_one_batch_run(spark, data_dir):
     streamed = spark.read.parquet(f"{work}/out/cleaned")
     batch = spark.read.parquet(whole.cleaned).select(streamed.columns)
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def split_tables(spark, data_dir):
+    """The small tables, each stored as a folder of three files."""
+    folder = tempfile.mkdtemp(prefix="flowseq-split-tables-")
+    for name in ("packet_log", "window_scores", "model_weights", "source_files", "flow_records", "label_catalog", "ingest_ledger"):
+        read_table(spark, os.path.join(data_dir, "sf0.001"), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("query", [
+    packet_plans.benign_packet_log,
+])
+def test_streams_read_tables_of_several_files(spark, data_dir, split_tables, query):
+    got, want = query(spark, split_tables), query(spark, os.path.join(data_dir, "sf0.001"))
+    assert not want.isEmpty() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
