@@ -87,6 +87,7 @@ def split_tables(spark, data_dir):
     packet_plans.benign_packet_log,
     packet_plans.live_packet_rate,
     packet_plans.stream_class_share_alert,
+    packet_plans.stream_classify,
 ])
 def test_streams_read_tables_of_several_files(spark, data_dir, split_tables, query):
     got, want = query(spark, split_tables), query(spark, os.path.join(data_dir, "sf0.001"))
