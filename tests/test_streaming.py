@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from flowseq.operators import packets
-from flowseq.plans import packets as packet_plans
+from flowseq.plans import cleaning, packets as packet_plans
 from flowseq.plans.cleaning import run_cleaning
 from flowseq.sources.tables import FLOW_RECORDS, LABEL_CATALOG, SOURCE_FILES, read_table
 from flowseq.streaming import queries
@@ -88,6 +88,7 @@ def split_tables(spark, data_dir):
     packet_plans.live_packet_rate,
     packet_plans.stream_class_share_alert,
     packet_plans.stream_classify,
+    cleaning.stream_clean_flows,
 ])
 def test_streams_read_tables_of_several_files(spark, data_dir, split_tables, query):
     got, want = query(spark, split_tables), query(spark, os.path.join(data_dir, "sf0.001"))
