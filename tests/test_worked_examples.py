@@ -74,6 +74,17 @@ def test_interpolation(spark):
     assert all(r["features"][1] is None for r in got)
 
 
+def test_interpolation_of_a_long_source(spark):
+    """Every frame grows from one end, as one that shrinks is read again for each row."""
+    n, known = 100_000, F.col("pos").isin(10, 70_000)
+    df = spark.range(n).select(F.lit("s").alias("source"), F.col("id").alias("pos")).withColumn(
+        "features", F.array(F.when(known, F.col("pos")).otherwise(F.lit(float("nan"))).cast("float"))).withColumn("label", F.lit(0))
+    filled = windows.interpolate_gaps(df, dims=1)
+    assert "unboundedfollowing" not in filled._jdf.queryExecution().analyzed().toString().lower()
+    wrong = F.abs(F.col("features")[0] - F.least(F.greatest("pos", F.lit(10)), F.lit(70_000))) > 0.01
+    assert filled.count() == n and filled.where(wrong | F.col("features")[0].isNull()).isEmpty()
+
+
 def test_sliding_windows_label_last_row(spark):
     labels = [0, 0, 1, 0, 2]
     df = spark.createDataFrame([("s", i, [float(i)], lab) for i, lab in enumerate(labels)],
