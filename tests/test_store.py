@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flowseq.operators import windows
 from flowseq.plans import landed, stages, store
 from flowseq.sources.ledger import read_ledger
 from tests.test_landed import CATALOG, capture
@@ -92,3 +93,23 @@ def test_a_stopped_refresh_goes_on_and_equals_a_fresh_one(spark, tmp_path, monke
     recorded = sorted((r["stage"], r["path"].split("/")[-1]) for r in read_ledger(spark, f"{current}/ledger").collect())
     assert recorded == [("cleaning", "a.x.csv"), ("cleaning", "b.csv"), ("cleaning", "empty.csv"), ("cleaning", "narrow.csv"),
                         ("features", "a.x.csv"), ("features", "b.csv"), ("sequences", "a.x.csv"), ("sequences", "b.csv"), ("training", "1")]
+
+
+def test_stored_windows_take_little_more_than_their_rows(spark, tmp_path):
+    sizes = {"a": 700, "b": 315, "c": 59}
+    rows = spark.createDataFrame([(s, i, [float(i), float(n)], i // 90 % 3) for s, n in sizes.items() for i in range(n)],
+                                 "source string, pos long, features array<float>, label int")
+    stages.run_dataset(spark, rows, f"{tmp_path}/ledger", str(tmp_path), "1")
+    found = stages.read_datasets(spark, f"{tmp_path}/datasets")
+    for table, most in (("sequences", 2 * sum(sizes.values())), ("datasets", 2 * found.count())):
+        assert spark.read.parquet(f"{tmp_path}/{table}").agg(F.sum(F.size("features"))).first()[0] < most, table
+    whole = windows.sliding_sequences(rows)
+    columns = ["source", "window_id", "label", "sequence"]
+    chosen = found.where("origin <> 'block'").select(columns)
+    assert sorted(map(str, chosen.collect())) == sorted(map(str, whole.select(columns).collect()))
+    start, end = F.col("sequence")[0][0], F.col("sequence")[59][0]
+    assert found.where((start != F.col("window_id")) | (end != F.col("window_id") + 59) | (F.size("sequence") != 60)).isEmpty()
+    for split in found.groupBy("split").agg(F.count("ord").alias("n"), F.count_distinct("ord").alias("different"), F.max("ord").alias("last")).collect():
+        assert split["n"] == split["different"] == split["last"] + 1
+    packed = windows.packed_rows(windows.pack_windows(rows))
+    assert sorted(map(str, packed.collect())) == sorted(map(str, rows.select("source", "pos", "label", "features").collect()))
