@@ -66,6 +66,18 @@ def test_batched_kernel_matches_loop(seed):
         assert np.allclose(got[w], loop_logits(x[w], t), atol=1e-9)
 
 
+def test_ranking_is_as_in_double_precision():
+    rng = np.random.default_rng(5)
+    t = small_model(rng)
+    x = rng.normal(size=(40, 6, 3))
+    exact = lstm.lstm_forward(x, t)
+    assert np.abs(lstm.ranking_logits(x, t) - exact).max() < 1e-5
+    # Two classes that single precision cannot tell apart.
+    t["fc.weight"][1], t["fc.bias"][:2] = t["fc.weight"][0], [9, 9 + 1e-9]
+    exact, found = lstm.lstm_forward(x, t), lstm.ranking_logits(x, t)
+    assert (exact.argmax(axis=1) == 1).all() and (found.argmax(axis=1) == 1).all()
+
+
 def test_missing_tensor_is_an_error():
     t = small_model(np.random.default_rng(2))
     del t["fc.bias"]
