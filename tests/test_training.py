@@ -124,3 +124,13 @@ def test_versions_blend(spark, tmp_path):
 def test_weighted_f1():
     assert training.weighted_f1({(0, 0): 3, (0, 1): 1, (1, 1): 2, (-1, 1): 50}) == pytest.approx((4 * 6 / 7 + 2 * 4 / 5) / 6)
     assert training.weighted_f1({}) == 0.0
+
+
+def test_single_precision_gives_the_same_gradients():
+    draw = np.random.default_rng(8)
+    tensors = lstm_training.start_tensors(3, 4, 2, 5)
+    x, labels, weights = draw.normal(size=(30, 6, 3)), draw.integers(0, 5, 30), draw.random(5)
+    exact, found = (lstm_training.loss_gradient(x, labels, weights, tensors, dtype=t) for t in (np.float64, np.float32))
+    assert abs(found[0] / exact[0] - 1) < 1e-5
+    for name, gradient in exact[1].items():
+        assert np.abs(found[1][name] - gradient).max() < 1e-4, name
