@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flowseq.operators import lstm, lstm_training, metrics
 from flowseq.plans import cleaning, landed, model, stages
 from flowseq.plans.isolation import run_isolated
+from flowseq.sources import archives
 from flowseq.sources.captures import FLOW_COLUMNS
 from flowseq.sources.ledger import read_ledger
 
@@ -127,6 +128,25 @@ def test_archives_give_the_logits_of_their_windows(spark, tables, tmp_path):
         model.score_archives(spark, str(tmp_path), weights).collect()
 
 
+@pytest.mark.parametrize("save", [np.savez, np.savez_compressed])
+def test_large_archives_are_read_in_slices(spark, tmp_path, save):
+    count = 2 * archives.SLICE_WINDOWS + 5
+    x = np.arange(count * 6, dtype=np.float32).reshape(count, 3, 2)
+    labels = np.arange(count)[:, None] % 7
+    save(tmp_path / "one 5%.npz", features=x, labels=labels)
+    save(tmp_path / "by_columns.npz", features=np.asfortranarray(x), labels=labels)
+    save(tmp_path / "none.npz", features=x[:0], labels=labels[:0])
+    # Spark refuses to take in files above this length, by default 2 GB.
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    try:
+        found = {(r["source"], r["window_id"]): r for r in archives.read_archives(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert len(found) == 2 * count and {s for s, _ in found} == {"one 5%", "by_columns"}
+    for (_, i), row in found.items():
+        assert row["features"] == x[i].ravel().tolist() and (row["label"], row["steps"]) == (i % 7, 3)
+
+
 def test_binned_auc_of_a_rare_class_with_small_scores(spark):
     draw = random.Random(6)
     rows = []
