@@ -58,3 +58,10 @@ def test_landed_files_equal_a_plain_csv_reader(spark, data_dir):
                     damaged += 1
     assert {(r["source"], r["line_no"]): r["label"] for r in loaded.rows.select("source", "line_no", "label").collect()} == expected
     assert loaded.bad_lines.count() == damaged > 0
+
+
+def test_plain_and_quoted_lines_are_split_alike(spark):
+    lines = {"a,,b,": ["a", "", "b", ""], "": [""], '"a,b",c,': ["a,b", "c", ""], 'a"b,c': ['a"b', "c"]}
+    frame = spark.createDataFrame([(line,) for line in lines], "text string")
+    found = frame.select("text", captures.split_fields("text").alias("fields"))
+    assert {r["text"]: r["fields"] for r in found.collect()} == lines

@@ -47,3 +47,27 @@ def test_components_equal_a_whole_decomposition(spark):
         axes = axes[:, ::-1][:, :3]
         axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), range(3)])
         assert np.allclose(projected, (m - m.mean(axis=0)) @ axes)
+
+
+def test_models_scale_and_project_in_matrices(spark):
+    draw = np.random.default_rng(11)
+    x = {"a": draw.normal(size=(120, 5)) * [1, 50, 3, 1, 1] + [0, 1e6, 0, 4, 0], "b": draw.normal(size=(40, 5)), "single": np.ones((1, 5))}
+    x["a"][:, 3] = 4
+    lists = {s: m.tolist() for s, m in x.items()}
+    for row in lists["b"]:
+        row[2] = None   # no column of this source
+    lists["b"][7][0], lists["b"][8][1] = None, float("inf")
+    x["b"][7, 0] = x["b"][8, 1] = 0
+    x["b"] = np.delete(x["b"], 2, axis=1)
+    frame = spark.createDataFrame([(s, i, v) for s, m in lists.items() for i, v in enumerate(m)], "source string, pos long, features array<double>").repartition(5)
+    models = pca.fit_models(frame, 3)
+    assert {m["source"]: len(m["mean"]) for m in models.collect()} == {"a": 5, "b": 4}
+    found = pca.project(frame, models).collect()
+    assert len(found) == 160
+    for s in ("a", "b"):
+        sd = x[s].std(axis=0)
+        z = (x[s] - x[s].mean(axis=0)) / np.where(sd == 0, 1, sd)
+        axes = np.linalg.eigh(np.cov(z.T))[1][:, ::-1][:, :3]
+        axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), range(3)])
+        projected = np.array([r["features"] for r in sorted((r for r in found if r["source"] == s), key=lambda r: r["pos"])])
+        assert np.allclose(projected, z @ axes, atol=1e-5)
