@@ -113,3 +113,10 @@ def test_stored_windows_take_little_more_than_their_rows(spark, tmp_path):
         assert split["n"] == split["different"] == split["last"] + 1
     packed = windows.packed_rows(windows.pack_windows(rows))
     assert sorted(map(str, packed.collect())) == sorted(map(str, rows.select("source", "pos", "label", "features").collect()))
+
+
+def test_datasets_are_stored_in_files_that_tasks_can_share(spark, vectors, tmp_path, monkeypatch):
+    monkeypatch.setattr(stages, "BLOCKS_PER_FILE", 1)
+    stages.run_dataset(spark, vectors, f"{tmp_path}/ledger", str(tmp_path), "1")
+    blocks = spark.read.parquet(f"{tmp_path}/datasets").count()
+    assert len(list((tmp_path / "datasets").rglob("*.parquet"))) == blocks > 3
