score_sequences: compute LSTM gates with exponentials instead of tanh

Symptom: Scoring windows with score_sequences spends nearly all its CPU time in Python, 4,744 of 5,035 task seconds per input GB.
Evidence: In double precision, a window takes 5.8 ms of CPU time in batches of 256. NumPy's tanh takes 26 ns a number on this processor, its exponential 12 ns.
Fix: All gates are now sigmoids made from one exponential, as tanh(z) = 2 sigmoid(2z) - 1. Logits differ by less than 1e-16 on the stored model.
Effect: at 1 GB of input CPU 6430 -> 4627 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 66 -> 48 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 37991 -> 26408 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 271 -> 190 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 6411 -> 4638 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 69 -> 48 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -72,6 +72,13 @@ def check_lstm(tensors: dict[str, np.ndarray]) -> None:
         raise MissingWeightsError(f"missing tensors: {', '.join(missing)}")
 
 
+def _sigmoid_of_negative(z: np.ndarray) -> None:
+    """Replace each ``z`` by ``1 / (1 + exp(z))``; where the exponential is too large for a number, that is 0."""
+    np.exp(z, out=z)
+    z += 1
+    np.reciprocal(z, out=z)
+
+
 def lstm_forward(x: np.ndarray, tensors: dict[str, np.ndarray], dtype: type = np.float64) -> np.ndarray:
     """Logits for a batch of windows ``x`` of shape [batch, steps, inputs], computed in ``dtype``.
 
@@ -80,35 +87,39 @@ def lstm_forward(x: np.ndarray, tensors: dict[str, np.ndarray], dtype: type = np
     """
     batch, steps, _ = x.shape
     hidden = tensors["lstm.weight_hh_l0"].shape[1]
-    # The sigmoid of z is (1 + tanh(z / 2)) / 2: with halved weights, one tanh serves all gates.
-    halves = np.repeat([0.5, 0.5, 1.0, 0.5], hidden)[:, None]
+    # NumPy can take twice as long for a tanh as for an exponential.  As tanh(z) is 2 sigmoid(2z) - 1,
+    # sigmoids serve all gates; the signs and the doubling are put into the weights.
+    scale = np.repeat([-1.0, -1.0, -2.0, -1.0], hidden)[:, None]
     layers = []
     for k in range(lstm_layers(tensors)):
         weight = np.concatenate([tensors[f"lstm.weight_ih_l{k}"], tensors[f"lstm.weight_hh_l{k}"]], axis=1)
         bias = (tensors[f"lstm.bias_ih_l{k}"] + tensors[f"lstm.bias_hh_l{k}"])[:, None]
-        layers.append(((weight * halves).astype(dtype), (bias * halves).astype(dtype),
+        layers.append(((weight * scale).astype(dtype), (bias * scale).astype(dtype),
                        np.zeros((weight.shape[1], batch), dtype), np.zeros((hidden, batch), dtype)))
     inputs = np.ascontiguousarray(x.transpose(1, 2, 0), dtype=dtype)
     gates = np.empty((4 * hidden, batch), dtype)
     i, f, cell, o = np.split(gates, 4)
     outputs = np.empty((steps, hidden, batch), dtype)
-    for t in range(steps):
-        h = inputs[t]
-        for weight, bias, state, c in layers:
-            state[:-hidden] = h   # above the layer's own last output
-            np.matmul(weight, state, out=gates)
-            gates += bias
-            np.tanh(gates, out=gates)
-            for gate in (i, f, o):
-                gate += 1
-                gate *= 0.5
-            c *= f
-            i *= cell
-            c += i
-            h = state[-hidden:]
-            np.tanh(c, out=h)
-            h *= o
-        outputs[t] = h
+    with np.errstate(over="ignore"):
+        for t in range(steps):
+            h = inputs[t]
+            for weight, bias, state, c in layers:
+                state[:-hidden] = h   # above the layer's own last output
+                np.matmul(weight, state, out=gates)
+                gates += bias
+                _sigmoid_of_negative(gates)
+                cell *= 2
+                cell -= 1
+                c *= f
+                i *= cell
+                c += i
+                h = state[-hidden:]
+                np.multiply(c, -2, out=h)
+                _sigmoid_of_negative(h)
+                h *= 2
+                h -= 1
+                h *= o
+            outputs[t] = h
     return attention_head(outputs.transpose(2, 0, 1).astype(np.float64), tensors)
 
 

@@ -66,6 +66,22 @@ def test_batched_kernel_matches_loop(seed):
         assert np.allclose(got[w], loop_logits(x[w], t), atol=1e-9)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("dtype, close", [(np.float64, 1e-12), (np.float32, 1e-5)])
+def test_gates_far_from_zero_are_open_or_shut(dtype, close):
+    rng = np.random.default_rng(3)
+    t = small_model(rng)
+    t["lstm.bias_ih_l0"] = t["lstm.bias_ih_l0"] + np.resize([300.0, -300.0, 0.0], t["lstm.bias_ih_l0"].size)
+    x = rng.normal(size=(4, 6, 3))
+    assert np.allclose(lstm.lstm_forward(x, t, dtype), [loop_logits(w, t) for w in x], atol=close)
+
+
+def test_no_hyperbolic_tangents_are_computed(monkeypatch):
+    t = small_model(np.random.default_rng(4))
+    monkeypatch.delattr(np, "tanh")
+    assert np.isfinite(lstm.lstm_forward(np.zeros((2, 6, 3)), t)).all()
+
+
 def test_ranking_is_as_in_double_precision():
     rng = np.random.default_rng(5)
     t = small_model(rng)
